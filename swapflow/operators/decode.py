@@ -70,15 +70,30 @@ def _token_dim(tokens: DataFrame, prefix: str) -> DataFrame:
     ))
 
 
+ALL_FAMILIES = SWAP_FAMILIES + (AGGREGATOR_FAMILY,)
+
+
+def event_logs(logs: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Distinct logs of every known layout (swaps and aggregator events) in one scan.
+
+    Swap and aggregator decoders both start from this frame, so a plan that
+    needs both reads and de-duplicates the raw logs once (the exchange is reused).
+    """
+    return layout_logs(logs, layouts, ALL_FAMILIES)
+
+
 def decode_swap_candidates(logs: DataFrame, layouts: DataFrame, pools: DataFrame,
-                           tokens: DataFrame, families=SWAP_FAMILIES) -> DataFrame:
+                           tokens: DataFrame, families=SWAP_FAMILIES,
+                           matched: DataFrame | None = None) -> DataFrame:
     """Every distinct swap log of ``families`` with its decoded fields or its error_reason.
 
     Rows with ``error_reason`` NULL are valid swaps; the others are quarantined
     with the first failing test: unknown_pool, malformed_data, degenerate_swap,
-    unknown_token.
+    unknown_token. ``matched`` may pass the output of :func:`event_logs`.
     """
-    base = layout_logs(logs, layouts, families)
+    if matched is None:
+        matched = event_logs(logs, layouts)
+    base = matched.where(F.col("family").isin(list(families)))
     fam = F.col("family")
     pool_key = F.when(fam == "vault", hx.address_of(F.col("topic1"))).otherwise(
         F.lower("contract_address"))
@@ -239,12 +254,14 @@ AGGREGATOR_COLUMNS = [
 
 
 def decode_aggregator_events(logs: DataFrame, layouts: DataFrame, protocols: DataFrame,
-                             tokens: DataFrame) -> DataFrame:
+                             tokens: DataFrame, matched: DataFrame | None = None) -> DataFrame:
     """Router-level fills from aggregator events emitted by known aggregator contracts.
 
     Invalid events (bad payload, unknown or equal tokens, zero amounts) are left out.
     """
-    base = layout_logs(logs, layouts, (AGGREGATOR_FAMILY,))
+    if matched is None:
+        matched = event_logs(logs, layouts)
+    base = matched.where(F.col("family") == AGGREGATOR_FAMILY)
     routers = bounded_broadcast(protocols.where(F.col("role") == "aggregator").select(
         F.lower("address").alias("router_address"), F.col("project").alias("aggregator_project")))
     df = base.withColumn("router_address", F.lower("contract_address")).join(routers, "router_address", "inner")

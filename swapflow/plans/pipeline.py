@@ -83,10 +83,14 @@ class Pipeline:
     def raw_logs(self) -> DataFrame:
         return self._raw if self._raw is not None else self.t.raw_logs
 
+    @cached_property
+    def matched_logs(self) -> DataFrame:
+        return decode.event_logs(self.raw_logs, self.t.event_layouts)
+
     @cached_property
     def candidates(self) -> DataFrame:
         return decode.decode_swap_candidates(self.raw_logs, self.t.event_layouts, self.t.dim_pools,
-                                             self.t.dim_tokens)
+                                             self.t.dim_tokens, matched=self.matched_logs)
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -99,7 +103,7 @@ class Pipeline:
     @cached_property
     def agg_events(self) -> DataFrame:
         return decode.decode_aggregator_events(self.raw_logs, self.t.event_layouts, self.t.dim_protocols,
-                                               self.t.dim_tokens)
+                                               self.t.dim_tokens, matched=self.matched_logs)
 
     @cached_property
     def scoped_events(self) -> DataFrame:
