@@ -150,3 +150,36 @@ def enrich_usd_minute(events: DataFrame, prices: DataFrame, token_col: str = "to
            .drop("_token", "_minute"))
     return (out.withColumn("amount_usd", F.col(amount_col) * F.col("price_usd"))
             .withColumn("price_staleness_seconds", F.lit(None).cast("int")))
+
+
+def enrich_usd_live(events: DataFrame, prices: DataFrame, oracle_sources=("oracle_a",),
+                    tolerance_s: int = DEFAULT_TOLERANCE_S, cache_ttl_s: int = 3600,
+                    token_col: str = "token_sold_address", time_col: str = "block_time",
+                    amount_col: str = "token_sold_amount") -> DataFrame:
+    """Live pricing: the oracle feed's tick within ``tolerance_s``, else the cache of recent ticks.
+
+    The cache holds the latest tick of any source for ``cache_ttl_s`` seconds.
+    ``price_tier`` records which one priced the row ('oracle' or 'cache').
+    """
+    oracle = best_tick_per_time(valid_ticks(prices.where(F.col("source").isin(list(oracle_sources)))))
+    cache = best_tick_per_time(valid_ticks(prices))
+    probes = events.select(F.col(token_col).alias("token"), F.col(time_col).alias("time"))
+    o = asof_prices(probes, oracle, tolerance_s).select(
+        "token", "time", F.struct("price_usd", "price_source", "price_staleness_seconds").alias("_o"))
+    c = asof_prices(probes, cache, cache_ttl_s).select(
+        F.col("token").alias("_ct"), F.col("time").alias("_cm"),
+        F.struct("price_usd", "price_source", "price_staleness_seconds").alias("_c"))
+    both = o.join(c, (F.col("token") == F.col("_ct")) & (F.col("time") == F.col("_cm")), "left").drop("_ct", "_cm")
+    pick = (both.withColumn("price_tier", F.when(F.col("_o.price_usd").isNotNull(), F.lit("oracle"))
+                            .when(F.col("_c.price_usd").isNotNull(), F.lit("cache")))
+            .withColumn("_p", F.when(F.col("_o.price_usd").isNotNull(), F.col("_o")).otherwise(F.col("_c"))))
+    drop = [c for c in ("price_usd", "amount_usd", "price_source", "price_staleness_seconds", "price_tier")
+            if c in events.columns]
+    out = (events.drop(*drop)
+           .join(pick, (F.col(token_col) == F.col("token")) & (F.col(time_col) == F.col("time")), "left")
+           .drop("token", "time", "_o", "_c"))
+    return (out.withColumn("price_usd", F.col("_p.price_usd"))
+            .withColumn("price_source", F.col("_p.price_source"))
+            .withColumn("price_staleness_seconds", F.col("_p.price_staleness_seconds"))
+            .withColumn("amount_usd", F.col(amount_col) * F.col("price_usd"))
+            .drop("_p"))

@@ -29,6 +29,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """Number of Parquet data files under ``path`` (a metadata listing, no data is read)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    it = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    n = 0
+    while it.hasNext():
+        if it.next().getPath().getName().endswith(".parquet"):
+            n += 1
+    return n
+
+
 def with_date_partition(df: DataFrame, time_col: str = "block_time") -> DataFrame:
     return df.withColumn(DATE_PARTITION, F.to_date(time_col))
 
