@@ -17,6 +17,17 @@ from swapflow.sources import scans
 SWAP_KEY_COLS = ["tx_hash", "log_index"]
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the default day.
+SWAP_LOGS_OF_DAY_SQL = """
+SELECT l.block_number, l.block_time, l.tx_hash, l.log_index, l.contract_address AS pool_address,
+       l.topic0, l.topic1, l.topic2, l.data
+FROM raw_logs l
+WHERE CAST(timezone('UTC', l.block_time) AS DATE) = DATE '2025-11-17'
+  AND lower(l.topic0) IN (SELECT lower(topic0) FROM event_layouts
+                          WHERE family IN ('v2', 'signed', 'indexed', 'vault'))
+"""
+
+
 def scan_swap_logs(spark: SparkSession, root: str, day: str = "2025-11-17") -> DataFrame:
     p = Pipeline(spark, root)
     return scans.scan_swap_logs(p.raw_logs, p.t.event_layouts, day)

@@ -21,6 +21,35 @@ def dq_null_price_rate(spark: SparkSession, root: str, since=None) -> DataFrame:
         "hour", "project", "n_swaps", "n_null_usd", "null_rate")
 
 
+# Reference SQL (DuckDB, tables as views under their names) for two of the checks below.
+DUPLICATE_LOG_KEYS_SQL = """
+SELECT tx_hash, log_index, count(*) AS n_copies
+FROM raw_logs
+GROUP BY tx_hash, log_index
+HAVING count(*) > 1
+"""
+
+DAILY_MEMBERSHIP_CHURN_SQL = """
+WITH r AS (
+  SELECT date_trunc('day', timezone('UTC', snapshot_time)) AS d, member_id FROM validator_snapshots
+), s AS (
+  SELECT DISTINCT d, member_id FROM r WHERE member_id IS NOT NULL
+), days AS (
+  SELECT d, lag(d) OVER (ORDER BY d) AS prev FROM (SELECT DISTINCT d FROM r)
+)
+SELECT days.d AS period_start,
+  (SELECT count(*) FROM s a WHERE a.d = days.d
+     AND a.member_id NOT IN (SELECT b.member_id FROM s b WHERE b.d = days.prev)) AS added,
+  (SELECT count(*) FROM s b WHERE b.d = days.prev
+     AND b.member_id NOT IN (SELECT a.member_id FROM s a WHERE a.d = days.d)) AS departed,
+  (SELECT count(*) FROM s a WHERE a.d = days.d)
+    - (SELECT count(*) FROM s b WHERE b.d = days.prev) AS net,
+  (SELECT count(*) FROM s a WHERE a.d = days.d) AS active
+FROM days
+WHERE days.prev IS NOT NULL
+"""
+
+
 def dq_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_duplicate_keys(Pipeline(spark, root).raw_logs, ["tx_hash", "log_index"])
 
