@@ -156,3 +156,18 @@ def metric_trust(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     runs = audit.stage_stats("trust", stage_frames(p))
     checks = rule_results(p.swaps, validator_churn_hourly(p.t.validator_snapshots), as_of)
     return audit.metric_trust(mart, runs, checks, _drift(p))
+
+
+def explain_metric_change(spark: SparkSession, root: str, lag_s: int = 3600, tolerance: float = 0.005) -> DataFrame:
+    """Hourly mart cells changed by late logs, with the backfills and decoder releases that cover them.
+
+    The published load is rebuilt from the logs that arrived within ``lag_s`` of
+    their block; the current load uses every log. Backfills are the hours in
+    which late logs were ingested.
+    """
+    p = Pipeline(spark, root)
+    on_time = p.raw_logs.where(F.unix_seconds("ingested_at") - F.unix_seconds("block_time") <= F.lit(lag_s))
+    published = audit.hourly_cells(Pipeline(spark, root, raw_logs=on_time).swaps)
+    current = audit.hourly_cells(p.swaps)
+    return audit.explain_metric_change(published, current, audit.late_log_batches(p.raw_logs, lag_s),
+                                       p.t.decoder_deployments, tolerance)
