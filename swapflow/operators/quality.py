@@ -77,7 +77,7 @@ def dq_double_count(trades: DataFrame, swaps: DataFrame, as_of, mode: str = "lin
         raise ValueError(f"mode must be 'lineage' or 'literal', not {mode!r}")
     rel = F.when((F.col("user_usd").isNotNull()) & (F.col("user_usd") != 0),
                  F.abs(F.col("user_usd") - F.col("pool_usd")) / F.col("user_usd"))
-    return (user.crossJoin(pool)
+    return (user.withColumn("pool_usd", pool.scalar())
             .select(F.lit(mode).alias("mode"), "user_usd", "pool_usd", rel.alias("rel_diff"))
             .withColumn("alert", F.coalesce(F.col("rel_diff") > F.lit(limit), F.lit(False))))
 

@@ -135,11 +135,11 @@ def stage_frames(p: Pipeline) -> list[tuple[str, DataFrame]]:
     null = F.lit(None).cast("double")
     return [
         ("land", raw.select(F.col("n").alias("rows_in"), F.col("n").alias("rows_out"), zero.alias("rows_rejected"), null.alias("null_price_rate"), started)),
-        ("dedupe", raw.crossJoin(distinct.withColumnRenamed("n", "d")).select(
-            F.col("n").alias("rows_in"), F.col("d").alias("rows_out"), zero.alias("rows_rejected"), null.alias("null_price_rate"), started)),
+        ("dedupe", raw.select(
+            F.col("n").alias("rows_in"), distinct.select("n").scalar().alias("rows_out"), zero.alias("rows_rejected"), null.alias("null_price_rate"), started)),
         ("decode", cand.select(F.col("n_in").alias("rows_in"), F.col("n_ok").alias("rows_out"), F.col("n_bad").alias("rows_rejected"),
                                null.alias("null_price_rate"), started)),
-        ("filter_receipts", cand.crossJoin(swaps).select(F.col("n_ok").alias("rows_in"), F.col("n").alias("rows_out"),
+        ("filter_receipts", cand.select(F.col("n_ok").alias("rows_in"), swaps.select("n").scalar().alias("rows_out"),
                                                           zero.alias("rows_rejected"), null.alias("null_price_rate"), started)),
         ("price", swaps.select(F.col("n").alias("rows_in"), F.col("n").alias("rows_out"), zero.alias("rows_rejected"),
                                F.when(F.col("n") > 0, F.col("n_null") / F.col("n")).alias("null_price_rate"), started)),
