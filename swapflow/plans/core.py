@@ -33,6 +33,16 @@ def scan_swap_logs(spark: SparkSession, root: str, day: str = "2025-11-17") -> D
     return scans.scan_swap_logs(p.raw_logs, p.t.event_layouts, day)
 
 
+# Reference SQL (DuckDB) over the whole span.
+AGGREGATOR_LOGS_SQL = """
+SELECT l.block_number, l.block_time, l.tx_hash, l.log_index, l.contract_address, l.topic0, l.topic1, l.topic2,
+       l.data, p.project AS aggregator_project
+FROM raw_logs l
+JOIN dim_protocols p ON lower(l.contract_address) = lower(p.address)
+WHERE p.role = 'aggregator'
+"""
+
+
 def scan_aggregator_logs(spark: SparkSession, root: str, t1=None, t2=None) -> DataFrame:
     p = Pipeline(spark, root)
     return scans.scan_aggregator_logs(p.raw_logs, p.t.dim_protocols, t1, t2)
@@ -71,6 +81,24 @@ def decode_aggregator_events(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).agg_events
 
 
+# Reference SQL (DuckDB): the latest valid tick per address, source and minute, highest price on ties.
+STAGED_PRICES_SQL = """
+WITH v AS (
+  SELECT lower(contract_address) AS contract_address, source,
+         date_trunc('minute', timezone('UTC', "timestamp")) AS minute, price_usd, "timestamp" AS tick_time
+  FROM token_prices
+  WHERE price_usd > 0
+)
+SELECT contract_address, source, minute, price_usd, tick_time, n_ticks
+FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY contract_address, source, minute) AS n_ticks
+  FROM v
+  WINDOW w AS (PARTITION BY contract_address, source, minute ORDER BY tick_time DESC, price_usd DESC)
+)
+WHERE rn = 1
+"""
+
+
 def stage_prices(spark: SparkSession, root: str) -> DataFrame:
     return pricing.stage_prices(Pipeline(spark, root).t.token_prices)
 

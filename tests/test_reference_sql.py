@@ -16,6 +16,8 @@ from swapflow.plans import core, quality
 
 CASES = [
     ("scan_swap_logs", core.scan_swap_logs, core.SWAP_LOGS_OF_DAY_SQL),
+    ("scan_aggregator_logs", core.scan_aggregator_logs, core.AGGREGATOR_LOGS_SQL),
+    ("stage_prices", core.stage_prices, core.STAGED_PRICES_SQL),
     ("dq_duplicate_keys", quality.dq_duplicate_keys, quality.DUPLICATE_LOG_KEYS_SQL),
     ("membership_churn", quality.membership_churn, quality.DAILY_MEMBERSHIP_CHURN_SQL),
 ]
