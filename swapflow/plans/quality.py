@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from swapflow import schemas
 from swapflow.operators import churn, decode, quality
+from swapflow.functions.times import ts
 from swapflow.plans.pipeline import AS_OF, Pipeline
+from swapflow.sinks import tables as sink
 
 PRICE_SOURCES = ["oracle_a", "vendor_b", "dex_twap", "dex_implied"]
 
@@ -154,6 +156,28 @@ def rule_results(swaps: DataFrame, churn_hourly: DataFrame, as_of) -> DataFrame:
     return quality.gate_publication(out)
 
 
+def publish_validator_churn(spark: SparkSession, root: str, table: str, as_of=AS_OF,
+                            keep_days: int = 365) -> DataFrame:
+    """Job: compute hourly validator churn, run the rule set, and upsert by hour only if no page rule failed.
+
+    The table keeps ``keep_days`` days before ``as_of``. Returns the rule
+    results with their ``publish`` flag, which say whether the table was written.
+    """
+    p = Pipeline(spark, root)
+    hourly = sink.stage(churn.validator_churn_hourly(p.t.validator_snapshots), "churn-hourly")
+    results = sink.stage(rule_results(p.swaps, hourly, as_of), "churn-checks")
+    if results.where(~F.col("publish")).limit(1).count() == 0:
+        keep_from = ts(as_of) - F.make_interval(days=F.lit(keep_days))
+        sink.upsert_in_window(spark, table, hourly, "block_time_hour", "block_time_hour", keep_from)
+    return results
+
+
+def read_validator_churn(spark: SparkSession, table: str, as_of=AS_OF, keep_days: int = 365) -> DataFrame:
+    """The published hourly churn within its retention window."""
+    keep_from = ts(as_of) - F.make_interval(days=F.lit(keep_days))
+    return spark.read.parquet(table).where(F.col("block_time_hour") >= keep_from).drop(sink.DATE_PARTITION)
+
+
 def run_checks(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     p = Pipeline(spark, root)
     return rule_results(p.swaps, churn.validator_churn_hourly(p.t.validator_snapshots), as_of)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapflow.functions.times import ts
@@ -156,6 +156,24 @@ def replace_window(spark: SparkSession, path: str, rows: DataFrame, schema_cols,
     overwrite_partitions(staged.repartition(DATE_PARTITION), path, [DATE_PARTITION])
 
 
+def upsert_in_window(spark: SparkSession, path: str, incoming: DataFrame, key: str, time_col: str,
+                     keep_from: Column) -> None:
+    """Upsert ``incoming`` by ``key`` into the date-partitioned table at ``path``, keeping rows from ``keep_from`` on.
+
+    Only the dates the incoming rows fall on are rewritten: their stored rows
+    whose key is not incoming, plus the incoming rows. Running again with the
+    same input leaves the table unchanged. Readers apply the same window.
+    """
+    inc = with_date_partition(incoming.where(F.col(time_col) >= keep_from).dropDuplicates([key]), time_col)
+    if path_exists(spark, path):
+        touched = inc.select(DATE_PARTITION).distinct()
+        kept = (spark.read.parquet(path).join(F.broadcast(touched), DATE_PARTITION, "left_semi")
+                .join(inc.select(key), key, "left_anti"))
+        inc = kept.select(*inc.columns).unionByName(inc)
+    staged = stage(inc, "upsert-window-stage")
+    overwrite_partitions(staged.repartition(DATE_PARTITION), path, [DATE_PARTITION])
+
+
 def write_keyed(df: DataFrame, path: str, keys, time_col: str = "block_time") -> None:
     """Write rows partitioned by date, replacing the touched dates (re-runs give the same files' content)."""
     out = with_date_partition(df.dropDuplicates(list(keys)), time_col)
