@@ -12,6 +12,8 @@ from swapflow.operators import (audit, economics, implied, metrics, quality, sem
 from swapflow.plans import flow
 from swapflow.plans.pipeline import AS_OF, SPAN_START, Pipeline
 from swapflow.plans.quality import rule_results
+from swapflow.session import fresh_path
+from swapflow.sinks import tables as sink
 from swapflow.operators.churn import validator_churn_hourly
 
 
@@ -110,8 +112,16 @@ def query_metric(spark: SparkSession, root: str, metric: str = "user_volume_usd"
     return semantic.query_metric(p.user_trades, p.swaps, lineage, metric, by, t1, t2)
 
 
+def stored_control_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Overwrite a control table with ``rows`` and return what was stored."""
+    path = fresh_path(spark, name)
+    sink.overwrite_table(rows, path)
+    return spark.read.parquet(path)
+
+
 def source_freshness(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return audit.source_freshness(Pipeline(spark, root).t.token_prices, as_of)
+    rows = audit.source_freshness(Pipeline(spark, root).t.token_prices, as_of)
+    return stored_control_table(spark, rows, "source_freshness")
 
 
 def _drift(p: Pipeline) -> DataFrame:
@@ -120,7 +130,7 @@ def _drift(p: Pipeline) -> DataFrame:
 
 
 def reconciliation_drift(spark: SparkSession, root: str) -> DataFrame:
-    return _drift(Pipeline(spark, root))
+    return stored_control_table(spark, _drift(Pipeline(spark, root)), "reconciliation_drift")
 
 
 def stage_frames(p: Pipeline) -> list[tuple[str, DataFrame]]:
@@ -147,7 +157,11 @@ def stage_frames(p: Pipeline) -> list[tuple[str, DataFrame]]:
 
 
 def run_stage_stats(spark: SparkSession, root: str, run_id: str = "run-0001") -> DataFrame:
-    return audit.stage_stats(run_id, stage_frames(Pipeline(spark, root)))
+    """Append this run's stage rows to a pipeline_runs table and return the run's stored rows."""
+    rows = audit.stage_stats(run_id, stage_frames(Pipeline(spark, root)))
+    path = fresh_path(spark, "pipeline_runs")
+    sink.append_by_date(rows, path, "started_at")
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(*rows.columns)
 
 
 def metric_trust(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

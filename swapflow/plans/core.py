@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from swapflow.operators import decode, enrich, pricing, trades
 from swapflow.operators.decode import DECODED_COLUMNS
 from swapflow.plans.pipeline import Pipeline
+from swapflow.session import fresh_path
+from swapflow.sinks import tables as sink
 from swapflow.sources import scans
 
 SWAP_KEY_COLS = ["tx_hash", "log_index"]
@@ -74,7 +76,11 @@ def decode_pool_swaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_logs(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).quarantine
+    """Write the quarantined logs to their own table (by UTC date) and return the stored rows."""
+    rows = Pipeline(spark, root).quarantine
+    path = fresh_path(spark, "raw_logs_quarantine")
+    sink.write_keyed(rows, path, ["tx_hash", "log_index"])
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def decode_aggregator_events(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from swapflow.operators import enrich, metrics, trades
 from swapflow.plans.pipeline import AS_OF, SPAN_START, Pipeline
+from swapflow.session import fresh_path
+from swapflow.sinks import tables as sink
 
 MAJOR_ASSETS = ["NAT", "USDA", "USDB", "WBTK", "WETK", "DEXG", "BTK"]
 
@@ -49,8 +51,16 @@ def user_flow_usd(spark: SparkSession, root: str, t1=None, t2=None) -> DataFrame
     return metrics.user_flow_usd(Pipeline(spark, root).user_trades, ("venue", "derivation_method"), t1, t2)
 
 
+def stored_mart(spark: SparkSession, rows: DataFrame, name: str, hour_col: str = "hour") -> DataFrame:
+    """Write an hourly mart (partitioned by UTC date, whole hours replaced) and return the stored rows."""
+    path = fresh_path(spark, name)
+    sink.replace_hours(spark, path, rows, hour_col)
+    return spark.read.parquet(path).select(*rows.columns)
+
+
 def mart_capital_flow_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.mart_capital_flow_hourly(_with_cohorts(Pipeline(spark, root)))
+    rows = metrics.mart_capital_flow_hourly(_with_cohorts(Pipeline(spark, root)))
+    return stored_mart(spark, rows, "mart_capital_flow_hourly")
 
 
 def mart_capital_flow_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +68,8 @@ def mart_capital_flow_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_pool_turnover_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.mart_pool_turnover_hourly(Pipeline(spark, root).swaps)
+    rows = metrics.mart_pool_turnover_hourly(Pipeline(spark, root).swaps)
+    return stored_mart(spark, rows, "mart_pool_turnover_hourly")
 
 
 def project_summary(spark: SparkSession, root: str) -> DataFrame:

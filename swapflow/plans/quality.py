@@ -9,6 +9,7 @@ from swapflow import schemas
 from swapflow.operators import churn, decode, quality
 from swapflow.functions.times import ts
 from swapflow.plans.pipeline import AS_OF, Pipeline
+from swapflow.session import fresh_path
 from swapflow.sinks import tables as sink
 
 PRICE_SOURCES = ["oracle_a", "vendor_b", "dex_twap", "dex_implied"]
@@ -178,9 +179,18 @@ def read_validator_churn(spark: SparkSession, table: str, as_of=AS_OF, keep_days
     return spark.read.parquet(table).where(F.col("block_time_hour") >= keep_from).drop(sink.DATE_PARTITION)
 
 
-def run_checks(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def run_checks(spark: SparkSession, root: str, as_of=AS_OF, keep_days: int = 7) -> DataFrame:
+    """Run the rule set, append its rows to dq_check_results and return this run's stored rows.
+
+    The results table is read within ``keep_days`` days of ``as_of``.
+    """
     p = Pipeline(spark, root)
-    return rule_results(p.swaps, churn.validator_churn_hourly(p.t.validator_snapshots), as_of)
+    rows = rule_results(p.swaps, churn.validator_churn_hourly(p.t.validator_snapshots), as_of)
+    path = fresh_path(spark, "dq_check_results")
+    sink.append_by_date(rows, path, "checked_at")
+    stored = spark.read.parquet(path).where(
+        F.col("checked_at") >= ts(as_of) - F.make_interval(days=F.lit(keep_days)))
+    return stored.where(F.col("checked_at") == ts(as_of)).select(*rows.columns)
 
 
 def classify_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

@@ -174,6 +174,36 @@ def upsert_in_window(spark: SparkSession, path: str, incoming: DataFrame, key: s
     overwrite_partitions(staged.repartition(DATE_PARTITION), path, [DATE_PARTITION])
 
 
+def replace_hours(spark: SparkSession, path: str, rows: DataFrame, hour_col: str = "hour") -> None:
+    """Write an hourly mart partitioned by UTC date, replacing whole hours.
+
+    Every stored row of an hour present in ``rows`` is dropped and the new rows
+    written; other hours of the same dates are kept, other dates are untouched.
+    """
+    new = with_date_partition(rows, hour_col)
+    if path_exists(spark, path):
+        touched = new.select(DATE_PARTITION).distinct()
+        hours = new.select(hour_col).distinct()
+        kept = (spark.read.parquet(path).join(F.broadcast(touched), DATE_PARTITION, "left_semi")
+                .join(hours, hour_col, "left_anti"))
+        new = stage(kept.select(*new.columns).unionByName(new), "mart-stage")
+    overwrite_partitions(new.repartition(DATE_PARTITION), path, [DATE_PARTITION])
+
+
+def overwrite_table(df: DataFrame, path: str) -> None:
+    """Replace a small control table whole."""
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def append_by_date(df: DataFrame, path: str, time_col: str) -> None:
+    """Append rows to a log table partitioned by the UTC date of ``time_col``.
+
+    Retention is applied by readers (a window on ``time_col``); expired date
+    folders are left to the storage lifecycle policy.
+    """
+    with_date_partition(df, time_col).write.mode("append").partitionBy(DATE_PARTITION).parquet(path)
+
+
 def write_keyed(df: DataFrame, path: str, keys, time_col: str = "block_time") -> None:
     """Write rows partitioned by date, replacing the touched dates (re-runs give the same files' content)."""
     out = with_date_partition(df.dropDuplicates(list(keys)), time_col)
