@@ -156,12 +156,40 @@ def stage_frames(p: Pipeline) -> list[tuple[str, DataFrame]]:
     ]
 
 
+STAGE_ROW_SCHEMA = ("run_id string, stage string, rows_in bigint, rows_out bigint, rows_rejected bigint, "
+                    "null_price_rate double, status string, started_at timestamp, ended_at timestamp")
+
+
+def record_stages(spark: SparkSession, run_id: str, stages: list[tuple[str, DataFrame]], runs_path: str) -> bool:
+    """Run the stages in order and append one pipeline_runs row for each.
+
+    Each stage is a one-row frame of its counts. A stage that raises is
+    recorded with status 'failed' and NULL counts, and the later stages are not
+    run. Returns True when every stage succeeded.
+    """
+    for name, df in stages:
+        started = dt.datetime.now(dt.timezone.utc)
+        try:
+            r = df.select(F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint"),
+                          F.col("rows_rejected").cast("bigint"), F.col("null_price_rate").cast("double")).first()
+            counts, status = tuple(r), "succeeded"
+        except Exception:
+            counts, status = (None, None, None, None), "failed"
+        ended = dt.datetime.now(dt.timezone.utc)
+        row = spark.createDataFrame([(run_id, name, *counts, status, started, ended)], STAGE_ROW_SCHEMA)
+        sink.append_by_date(row, runs_path, "started_at")
+        if status == "failed":
+            return False
+    return True
+
+
 def run_stage_stats(spark: SparkSession, root: str, run_id: str = "run-0001") -> DataFrame:
-    """Append this run's stage rows to a pipeline_runs table and return the run's stored rows."""
-    rows = audit.stage_stats(run_id, stage_frames(Pipeline(spark, root)))
+    """Record this run's stages in a pipeline_runs table and return the run's stored rows."""
     path = fresh_path(spark, "pipeline_runs")
-    sink.append_by_date(rows, path, "started_at")
-    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(*rows.columns)
+    record_stages(spark, run_id, stage_frames(Pipeline(spark, root)), path)
+    return (spark.read.parquet(path).where(F.col("run_id") == run_id)
+            .select("run_id", "stage", "rows_in", "rows_out", "rows_rejected", "null_price_rate", "status",
+                    "started_at", "ended_at"))
 
 
 def metric_trust(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

@@ -39,3 +39,28 @@ def test_failed_page_rule_blocks_publication(spark, data_root):
     blocked = any(r.severity == "page" and not r.passed for r in rows.values())
     assert all(r.publish == (not blocked) for r in rows.values())
     assert sink.path_exists(spark, table) == (not blocked)
+
+
+def test_replace_hours_keeps_other_hours_of_the_same_date(spark):
+    path = fresh_path(spark, "mart")
+    schema = "hour timestamp, pair string, volume_usd double"
+    sink.replace_hours(spark, path, spark.createDataFrame(
+        [(H, "A/B", 1.0), (H, "A/C", 2.0), (H + dt.timedelta(hours=1), "A/B", 3.0)], schema))
+    sink.replace_hours(spark, path, spark.createDataFrame([(H, "A/B", 5.0)], schema))
+    got = sorted((r.hour, r.pair, r.volume_usd) for r in spark.read.parquet(path).collect())
+    assert got == [(H, "A/B", 5.0), (H + dt.timedelta(hours=1), "A/B", 3.0)]
+
+
+def test_failed_stage_is_recorded_and_stops_the_run(spark):
+    from swapflow.plans.analytics import record_stages
+
+    def stage(n):
+        return spark.range(1).select(F.lit(n).alias("rows_in"), F.lit(n).alias("rows_out"),
+                                     F.lit(0).alias("rows_rejected"), F.lit(None).cast("double").alias("null_price_rate"))
+    broken = spark.range(1).select(F.raise_error(F.lit("stage failed")).cast("bigint").alias("rows_in"),
+                                   F.lit(1).alias("rows_out"), F.lit(0).alias("rows_rejected"),
+                                   F.lit(None).cast("double").alias("null_price_rate"))
+    path = fresh_path(spark, "pipeline_runs")
+    assert not record_stages(spark, "r1", [("land", stage(3)), ("decode", broken), ("price", stage(2))], path)
+    got = sorted((r.stage, r.status, r.rows_in) for r in spark.read.parquet(path).collect())
+    assert got == [("decode", "failed", None), ("land", "succeeded", 3)]
