@@ -119,6 +119,24 @@ def stored_control_table(spark: SparkSession, rows: DataFrame, name: str) -> Dat
     return spark.read.parquet(path)
 
 
+# Reference SQL (DuckDB) at the default as_of, 2025-12-01 00:00 UTC.
+SOURCE_FRESHNESS_SQL = """
+WITH p AS (
+  SELECT source, "timestamp" AS t, coalesce(price_usd > 0, false) AS good
+  FROM token_prices
+  WHERE "timestamp" <= TIMESTAMPTZ '2025-12-01 00:00:00+00'
+)
+SELECT source,
+       max(CASE WHEN good THEN t END) AS last_good_at,
+       (epoch_us(TIMESTAMPTZ '2025-12-01 00:00:00+00') - epoch_us(max(CASE WHEN good THEN t END))) // 1000000
+         AS lag_seconds,
+       count(*) FILTER (WHERE t > TIMESTAMPTZ '2025-11-30 00:00:00+00') AS n_ticks_24h,
+       count(*) FILTER (WHERE t > TIMESTAMPTZ '2025-11-30 00:00:00+00' AND NOT good) AS n_errors_24h
+FROM p
+GROUP BY source
+"""
+
+
 def source_freshness(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     rows = audit.source_freshness(Pipeline(spark, root).t.token_prices, as_of)
     return stored_control_table(spark, rows, "source_freshness")

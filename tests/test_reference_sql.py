@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from swapflow.plans import core, quality
+from swapflow.plans import analytics, core, quality
 
 CASES = [
     ("scan_swap_logs", core.scan_swap_logs, core.SWAP_LOGS_OF_DAY_SQL),
@@ -20,6 +20,7 @@ CASES = [
     ("stage_prices", core.stage_prices, core.STAGED_PRICES_SQL),
     ("dq_duplicate_keys", quality.dq_duplicate_keys, quality.DUPLICATE_LOG_KEYS_SQL),
     ("membership_churn", quality.membership_churn, quality.DAILY_MEMBERSHIP_CHURN_SQL),
+    ("source_freshness", analytics.source_freshness, analytics.SOURCE_FRESHNESS_SQL),
 ]
 
 
