@@ -53,6 +53,29 @@ WHERE days.prev IS NOT NULL
 """
 
 
+HOURLY_VALIDATOR_CHURN_SQL = """
+WITH r AS (
+  SELECT date_trunc('hour', timezone('UTC', snapshot_time)) AS h, member_id FROM validator_snapshots
+), s AS (
+  SELECT DISTINCT h, member_id FROM r WHERE member_id IS NOT NULL
+), hours AS (
+  SELECT h, lag(h) OVER (ORDER BY h) AS prev FROM (SELECT DISTINCT h FROM r)
+), c AS (
+  SELECT hours.h, hours.prev,
+    (SELECT count(*) FROM s a WHERE a.h = hours.h
+       AND a.member_id NOT IN (SELECT b.member_id FROM s b WHERE b.h = hours.prev)) AS added,
+    (SELECT count(*) FROM s b WHERE b.h = hours.prev
+       AND b.member_id NOT IN (SELECT a.member_id FROM s a WHERE a.h = hours.h)) AS departed,
+    (SELECT count(*) FROM s a WHERE a.h = hours.h) AS active
+  FROM hours
+  WHERE hours.prev IS NOT NULL
+)
+SELECT h AS block_time_hour, prev AS previous_hour, added AS validators_added, departed AS validators_departed,
+       added - departed AS net_validator_change, active AS active_validators
+FROM c
+"""
+
+
 def dq_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_duplicate_keys(Pipeline(spark, root).raw_logs, ["tx_hash", "log_index"])
 

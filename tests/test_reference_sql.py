@@ -20,6 +20,7 @@ CASES = [
     ("stage_prices", core.stage_prices, core.STAGED_PRICES_SQL),
     ("dq_duplicate_keys", quality.dq_duplicate_keys, quality.DUPLICATE_LOG_KEYS_SQL),
     ("membership_churn", quality.membership_churn, quality.DAILY_MEMBERSHIP_CHURN_SQL),
+    ("validator_churn_hourly", quality.validator_churn_hourly, quality.HOURLY_VALIDATOR_CHURN_SQL),
     ("source_freshness", analytics.source_freshness, analytics.SOURCE_FRESHNESS_SQL),
 ]
 
