@@ -15,6 +15,18 @@ from swapflow.sinks import tables as sink
 PRICE_SOURCES = ["oracle_a", "vendor_b", "dex_twap", "dex_implied"]
 
 
+# Reference SQL (DuckDB) at the default as_of, 2025-12-01 00:00 UTC, and the batch limit of 4 hours.
+INGESTION_LAG_SQL = """
+WITH a AS (
+  SELECT max(block_time) AS latest, count(*) AS n_rows,
+         floor((epoch_us(TIMESTAMPTZ '2025-12-01 00:00:00+00') - epoch_us(max(block_time))) / 1e6)::BIGINT AS lag_s
+  FROM raw_logs
+)
+SELECT latest, lag_s AS lag_seconds, n_rows, 14400::BIGINT AS max_lag_s, coalesce(lag_s > 14400, true) AS alert
+FROM a
+"""
+
+
 def dq_ingestion_lag(spark: SparkSession, root: str, as_of=AS_OF, max_lag_s: int = 14_400) -> DataFrame:
     return quality.dq_ingestion_lag(Pipeline(spark, root).raw_logs, "block_time", as_of, max_lag_s)
 

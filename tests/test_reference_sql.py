@@ -21,6 +21,7 @@ CASES = [
     ("dq_duplicate_keys", quality.dq_duplicate_keys, quality.DUPLICATE_LOG_KEYS_SQL),
     ("membership_churn", quality.membership_churn, quality.DAILY_MEMBERSHIP_CHURN_SQL),
     ("validator_churn_hourly", quality.validator_churn_hourly, quality.HOURLY_VALIDATOR_CHURN_SQL),
+    ("dq_ingestion_lag", quality.dq_ingestion_lag, quality.INGESTION_LAG_SQL),
     ("source_freshness", analytics.source_freshness, analytics.SOURCE_FRESHNESS_SQL),
 ]
 
