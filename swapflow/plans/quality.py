@@ -88,6 +88,23 @@ FROM c
 """
 
 
+# Reference SQL (DuckDB) for the two trailing-window checks on hourly churn, at the default as_of.
+CHURN_ROW_COUNT_SQL = f"""
+SELECT count(*) AS n_rows, 24::BIGINT AS min_rows, count(*) < 24 AS alert
+FROM ({HOURLY_VALIDATOR_CHURN_SQL}) c
+WHERE c.block_time_hour > TIMESTAMP '2025-11-30 00:00:00' AND c.block_time_hour <= TIMESTAMP '2025-12-01 00:00:00'
+"""
+
+CHURN_NUMERIC_RANGE_SQL = f"""
+SELECT count(net_validator_change) AS n_checked,
+       count(*) FILTER (WHERE net_validator_change < -50 OR net_validator_change > 50) AS n_out,
+       count(*) FILTER (WHERE net_validator_change < -50 OR net_validator_change > 50) > 0 AS alert,
+       'warn' AS severity
+FROM ({HOURLY_VALIDATOR_CHURN_SQL}) c
+WHERE c.block_time_hour > TIMESTAMP '2025-11-30 00:00:00'
+"""
+
+
 def dq_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_duplicate_keys(Pipeline(spark, root).raw_logs, ["tx_hash", "log_index"])
 
