@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapflow.llm import exact, secrets, sharding
+from swapflow.llm import exact, packing, secrets, sharding
 from swapflow.llm.common import documents
+from swapflow.llm.tokens import tokenizer_path
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -28,3 +29,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
     base = F.sha2(secrets.listed(of(*secrets.BASE_KINDS)).cast("binary"), 256)
     return found.select("doc_id", *counts, base.alias("base_sha256"), secrets.listed(F.col("findings")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens."""
+    return packing.pack(documents(spark, root), tokenizer_path("word_bpe_49k.json"))

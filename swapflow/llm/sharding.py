@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapflow.llm.common import full_text, staged
+from swapflow.llm.common import full_text, numbered, staged
 
 QUOTA_STEPS = 256
 
@@ -83,15 +83,9 @@ def assign_shards(docs: DataFrame, shards: int = 8, rounds: int = 3, rows_per_ta
     cells = propagate(cells, quotas, rounds).select("key", "home", "shard")
 
     # Linked documents come first in a shard, so that the others are moved to even out the counts.
-    buckets = max(32, total // (shards * rows_per_task))
     placed = staged(rows.join(cells, ["key", "home"], "left").select(
-        "doc_id", "size", "text_crc32", "row_id", F.coalesce("shard", "home").alias("shard"), F.col("shard").isNotNull().alias("linked"),
-        F.pmod(F.xxhash64("row_id"), F.lit(buckets)).alias("bucket")), "shard-placed")
-    parts = ["shard", "linked", "bucket"]
-    in_order = Window.partitionBy("shard").orderBy(F.desc("linked"), "bucket")
-    offsets = placed.groupBy(parts).agg(F.count("*").alias("n")).select(*parts, (F.sum("n").over(in_order) - F.col("n")).alias("before"))
-    slot = F.col("before") + F.row_number().over(Window.partitionBy(parts).orderBy("row_id")) - 1
-    numbered = placed.join(offsets, parts).withColumn("slot", slot)
+        "doc_id", "size", "text_crc32", "row_id", F.coalesce("shard", "home").alias("shard"), F.col("shard").isNotNull().alias("linked")), "shard-placed")
+    rows = numbered(placed, "shard", max(32, total // (shards * rows_per_task)), leading=("linked",))
 
     held = _totals(placed, F.count("*"), shards)
     over = [max(0, h - q) for h, q in zip(held, quotas)]
@@ -104,6 +98,6 @@ def assign_shards(docs: DataFrame, shards: int = 8, rounds: int = 3, rows_per_ta
         new_slot = F.when(here, F.col("spare") - begin + held[s]).otherwise(new_slot)
         begin += free
     moved = F.col("slot") >= F.get(_by_shard(quotas), F.col("shard"))
-    return (numbered.withColumn("spare", F.when(moved, spare))
+    return (rows.withColumn("spare", F.when(moved, spare))
             .select("doc_id", "size", "text_crc32", F.coalesce(new_shard, F.col("shard")).alias("shard"),
                     F.coalesce(new_slot, F.col("slot")).alias("slot"), "linked"))
