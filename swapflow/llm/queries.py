@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapflow.llm import exact, packing, secrets, sharding
+from swapflow.llm import exact, neardup, packing, secrets, sharding
 from swapflow.llm.common import documents
 from swapflow.llm.tokens import tokenizer_path
 
@@ -34,3 +34,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return packing.pack(documents(spark, root), tokenizer_path("word_bpe_49k.json"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of two-word shingles are at least 80 percent alike."""
+    return neardup.link(documents(spark, root)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
