@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapflow.llm import exact, neardup, packing, secrets, sharding
+from swapflow.llm import exact, licenses, neardup, packing, secrets, sharding, vectors
 from swapflow.llm.common import documents
 from swapflow.llm.tokens import tokenizer_path
 
@@ -39,3 +39,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles are at least 80 percent alike."""
     return neardup.link(documents(spark, root)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that each document names, by exact phrases and by notices with a few errors."""
+    found = licenses.scan(documents(spark, root))
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.transform(c, lambda x: x["label"]) for c in columns]))), ",")
+    first = F.transform("phrases", lambda x: x["first"])
+    # The best notice counts: an exact phrase is certain, each error takes off a tenth.
+    score = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("notices", lambda x: 1 / (1 + x["errors"] / 10))), F.lit(0.0)))
+    return found.select("doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"), F.array_min(first).alias("first_word"), F.array_max(first).alias("last_word"),
+                        labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"), score.cast("double").alias("score"), "notices")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    return vectors.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 100 == 0)

@@ -30,10 +30,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes the words of texts, a word being what lies between ASCII white space, with A-Z lowered."""
+    """Hashes the words of texts, a word being what lies between the bytes marked in ``gaps``, with A-Z lowered."""
 
-    def __init__(self) -> None:
-        self.codes = np.where(WHITE, np.uint64(0), _lowered(_BYTE_CODES))
+    def __init__(self, gaps: np.ndarray = WHITE) -> None:
+        self.gaps = gaps
+        self.codes = np.where(gaps, np.uint64(0), _lowered(_BYTE_CODES))
         self.powers = self.inverses = np.ones(1, np.uint64)
 
     def _reach(self, n: int) -> None:
@@ -47,7 +48,7 @@ class WordHasher:
         """
         if not len(data):
             return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-        white = WHITE[data]
+        white = self.gaps[data]
         begins = ~white
         begins[1:] &= white[:-1]
         edges = bounds[:-1][bounds[:-1] < bounds[1:]]
