@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapflow.llm import exact, licenses, neardup, packing, secrets, sharding, vectors
+from swapflow.llm import bpe, exact, licenses, neardup, packing, secrets, sharding, vectors
 from swapflow.llm.common import documents
 from swapflow.llm.tokens import tokenizer_path
 
@@ -55,3 +55,11 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all others."""
     return vectors.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def token_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, with digests of both."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    both = bpe.decode(bpe.encode(documents(spark, root), path), path)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

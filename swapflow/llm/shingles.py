@@ -61,6 +61,22 @@ class WordHasher:
         return mixed(sums * self.inverses[starts]), np.searchsorted(starts, bounds)
 
 
+def rolling_hash(data: np.ndarray, window: int) -> np.ndarray:
+    """A hash of each run of ``window`` neighbouring bytes."""
+    values, total = _BYTE_CODES[data], np.zeros(max(0, len(data) - window + 1), np.uint64)
+    step = 1
+    # Hashes of runs of 1, 2, 4 ... bytes are joined to the wanted length.
+    done = 0
+    runs = values
+    while step <= window:
+        if window & step:
+            total = total * np.uint64(pow(int(_ODD), step, 1 << 64)) + runs[done:done + len(total)]
+            done += step
+        runs = runs[:-step] * np.uint64(pow(int(_ODD), step, 1 << 64)) + runs[step:] if len(runs) > step else runs[:0]
+        step *= 2
+    return mixed(total)
+
+
 def text_bytes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts' UTF-8 bytes with their bounds, in slices of about ``SLICE_BYTES``; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")

@@ -26,6 +26,13 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_of_character() -> dict[str, int]:
+    """The byte that each character stands for in vocabularies of byte-level tokenizers."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
 class WordMerger:
     """Merges the bytes of plain words, many in one call and with the same result as the library.
 
@@ -35,9 +42,7 @@ class WordMerger:
 
     def __init__(self, library: Tokenizer):
         vocabulary = library.get_vocab(with_added_tokens=False)
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in shown]
-        byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+        byte = byte_of_character()
         self.marked = any(t.endswith(WORD_END) for t in vocabulary)
         self.lower = library.encode("A", add_special_tokens=False).ids == library.encode("a", add_special_tokens=False).ids
 
