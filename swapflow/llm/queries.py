@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapflow.llm import bpe, exact, licenses, neardup, packing, secrets, sharding, vectors
+from swapflow.llm import bpe, exact, licenses, neardup, packing, secrets, sharding, toxicity, vectors
 from swapflow.llm.common import documents
 from swapflow.llm.tokens import tokenizer_path
 
@@ -63,3 +63,12 @@ def token_round_trips(spark: SparkSession, root: str) -> DataFrame:
     both = bpe.decode(bpe.encode(documents(spark, root), path), path)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def toxic_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of a held-out quarter."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    model = toxicity.fit(docs, labels.where(remainder != 2))
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", F.coalesce(remainder == 2, F.lit(False)).alias("held_out"), "score", "predicted", "passages")

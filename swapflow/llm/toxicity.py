@@ -15,15 +15,19 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapflow.llm.common import staged
+from swapflow.llm.shingles import mixed, shingle_sets
 
 WORDS = re.compile(r"[^\W\d_]+")
 STEM_CHARS = (6, 5, 4)
 REMEMBERED_WORDS = 300_000
+CHANCE_PEAK = 3.0
 
 
 def words(text: str) -> list[str]:
@@ -57,15 +61,17 @@ class ToxicityModel:
     def segments(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words and all maximal passages as first word, end and sum.
 
+        A word counts where it stands first, so that repeated lines prove nothing.
         Each candidate keeps the running sum before and after it. A new one joins
         earlier candidates as long as that raises the sum.
         """
         found = words(text)
         scores = self.word_scores(found)
-        open_, total, last = [], 0.0, 0
+        open_, total, last, met = [], 0.0, 0, set()
         for at, score in enumerate(scores) if any(scores) else ():
-            if not score:
+            if not score or found[at] in met:
                 continue
+            met.add(found[at])
             total -= self.drift * (at - last)
             last = at + 1
             start, before, total = at, total, total + score
@@ -78,37 +84,58 @@ class ToxicityModel:
             open_.append((start, at + 1, before, total))
         return len(found), [(a, b, after - before) for a, b, before, after in open_]
 
-    def score(self, text: str) -> float:
-        """Probability that the text is toxic, from the passages that chance doesn't explain."""
-        n, passages = self.segments(text)
+    def score(self, n: int, passages: list[tuple[int, int, float]]) -> float:
+        """Probability that a text of ``n`` words is toxic, from the passages that chance doesn't explain."""
         chance = max(1.0, self.density * n)
         surprise = sum(max(0.0, self.decay * s - math.log(chance)) for _, _, s in passages)
         return self.prior / (self.prior + (1 - self.prior) * math.exp(-min(surprise, 500.0))) if self.prior else 0.0
 
 
+def without_copies(texts: DataFrame, keys: int = 6) -> DataFrame:
+    """The rows of ``doc_id, toxic, text`` that aren't near copies of one with a smaller id.
+
+    Copies of one toxic text would make all its words look toxic. Two texts count as
+    copies if one of ``keys`` min-hashes of their three-word shingles agrees.
+    """
+
+    @F.pandas_udf("array<bigint>")
+    def smallest(column: pd.Series) -> pd.Series:
+        salts = mixed(np.arange(1, keys + 1, dtype=np.uint64))[:, None]
+        return pd.Series([mixed(found ^ salts).min(axis=1).view(np.int64).tolist() if len(found) else [] for found in shingle_sets(pa.array(column, pa.string()), 3)])
+
+    rows = staged(texts.withColumn("keys", smallest("text")), "labelled")
+    is_first = F.lit(True)
+    for k in range(keys):
+        key = F.get("keys", F.lit(k))
+        is_first &= F.coalesce(F.min("doc_id").over(Window.partitionBy(key)) == F.col("doc_id"), F.lit(False)) | key.isNull()
+    return rows.withColumn("is_first", is_first).where("is_first").select("toxic", "text")
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_stems: int = 5_000,
-        prior_words: float = 500.0, least_z: float = 3.0) -> ToxicityModel:
+        prior_words: float = 500.0, least_z: float = 3.0, least_odds: float = 2.0) -> ToxicityModel:
     """Fit the model on at most ``max_labelled`` labelled documents, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); null labels are skipped and an id
     with several labels counts as toxic if one of them says so. A stem counts once
-    for each document and is kept if its log-odds exceed ``least_z`` standard errors,
-    the ``max_stems`` strongest ones at most. Without toxic labels every score is 0.
+    for each document and is kept if its log-odds exceed ``least_z`` standard errors and,
+    less two of them, ``least_odds``; the ``max_stems`` strongest ones at most. Without toxic labels every score is 0.
     """
-    picked = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    picked = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    texts = staged(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", F.coalesce("text", F.lit("")).alias("text")), "labelled")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text"))
+    texts = staged(without_copies(labelled), "labelled")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {0: Counter(), 1: Counter()}
         for batch in batches:
-            for toxic, text in zip(batch["toxic"], batch["text"]):
-                counts[int(toxic)].update({s for w in set(words(text)) for s in stems(w)})
+            for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
+                counts[toxic].update({s for w in set(words(text)) for s in stems(w)})
         for toxic, found in counts.items():
-            yield pd.DataFrame({"stem": list(found), "toxic": toxic, "n": list(found.values())})
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([toxic] * len(found), pa.int32()), pa.array(list(found.values()), pa.int64())],
+                                             ["stem", "toxic", "n"])
 
     by_class = lambda k: F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0))
-    counts = staged(texts.mapInPandas(count, "stem string, toxic int, n bigint").groupBy("stem").agg(by_class(1).alias("bad"), by_class(0).alias("good")), "stem-counts")
+    counts = staged(texts.mapInArrow(count, "stem string, toxic int, n bigint").groupBy("stem").agg(by_class(1).alias("bad"), by_class(0).alias("good")), "stem-counts")
     all_bad, all_good = counts.agg(F.sum("bad"), F.sum("good")).first()
     rows = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not all_bad or not all_good:
@@ -117,7 +144,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_stem
     bad, good = F.col("bad") + prior, F.col("good") + prior
     odds = F.log(bad / (all_bad + prior_words - bad)) - F.log(good / (all_good + prior_words - good))
     error = F.sqrt(1 / bad + 1 / good)
-    strong = counts.select("stem", (odds - 2 * error).alias("score"), (odds / error).alias("z")).where((F.col("z") >= least_z) & (F.col("score") > 0))
+    strong = counts.select("stem", "bad", (odds - 2 * error).alias("score"), (odds / error).alias("z")).where((F.col("z") >= least_z) & (F.col("score") > least_odds))
+    # A beginning that stands for one word only says nothing about others.
+    beginnings = F.array(*[F.when(F.length("stem") >= n, F.concat(F.substring("stem", 1, n), F.lit("*"))) for n in STEM_CHARS])
+    leading = (counts.where(~F.endswith("stem", F.lit("*")) & (F.col("bad") > 1)).select(F.explode(beginnings).alias("stem"), "bad")
+               .groupBy("stem").agg(F.max("bad").alias("most")))
+    strong = strong.join(leading, "stem", "left").where(~F.endswith("stem", F.lit("*")) | (F.coalesce("most", F.lit(0)) <= F.col("bad") / 2))
     scores = {r["stem"]: r["score"] for r in strong.orderBy(F.desc("score"), "stem").limit(max_stems).collect()}
     model = ToxicityModel(scores, prior=rows[1] / (rows[0] + rows[1]))
 
@@ -126,10 +158,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_stem
             found = [model.segments(t) for t in batch["text"]]
             yield pd.DataFrame({"n": [n for n, _ in found], "peak": [max((s for _, _, s in p), default=0.0) for _, p in found]})
 
-    # Sums of log-odds fall off by e for each unit; the density follows from the clean texts that reach one.
+    # Chance sums of log-odds fall off by e for each unit, so the density follows from the clean texts that reach a moderate one.
     clean = texts.where("toxic = 0").mapInPandas(peaks, "n bigint, peak double")
-    reached, n_words = clean.agg(F.sum(F.exp(F.least("peak", F.lit(20.0))) - 1), F.sum("n")).first()
-    model.density = max(reached or 0.0, 1.0) / max(n_words or 0, 1)
+    reached, n_words = clean.agg(F.count_if(F.col("peak") >= CHANCE_PEAK), F.sum("n")).first()
+    model.density = max(reached, 1) * math.exp(CHANCE_PEAK) / max(n_words or 0, 1)
     model.seen.clear()
     return model
 
@@ -143,7 +175,9 @@ def score_documents(docs: DataFrame, model: ToxicityModel, least: float = 0.3) -
 
     @F.pandas_udf("score double, passages array<struct<first:int,end:int,sum:double>>")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"score": [model.score(t) for t in texts], "passages": [model.segments(t)[1] if model.score(t) >= least else [] for t in texts]})
+        found = [model.segments(t) for t in texts]
+        scores = [model.score(n, passages) for n, passages in found]
+        return pd.DataFrame({"score": scores, "passages": [passages if s >= least else [] for s, (_, passages) in zip(scores, found)]})
 
     judged = docs.withColumn("toxicity", judge(F.coalesce("text", F.lit(""))))
     return judged.withColumns({"score": F.col("toxicity.score"), "predicted": (F.col("toxicity.score") >= least).cast("int"), "passages": F.col("toxicity.passages")}).drop("toxicity")
