@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 from swapflow.llm.common import boxed, full_text, staged
 from swapflow.session import fresh_path
 
+#: The same verdicts in DuckDB's SQL, for a corpus that is deduplicated by itself.
+EXACT_COPIES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS points,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+), ranked AS (
+    SELECT *, first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY points DESC, doc_id) AS keep_id,
+           count(*) OVER (PARTITION BY text_sha256) AS group_size
+    FROM texts
+)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, text_sha256 FROM ranked
+"""
+
 WHITE_SPACE = (" ", "\t", "\n", "\v", "\f", "\r")
 
 

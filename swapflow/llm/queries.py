@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapflow.llm import bpe, exact, licenses, neardup, packing, secrets, sharding, toxicity, vectors
+from swapflow.llm import bpe, exact, licenses, neardup, packing, passages, secrets, sharding, toxicity, vectors
 from swapflow.llm.common import documents
 from swapflow.llm.tokens import tokenizer_path
 
+HELD_OUT = 2
+
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which document stands for each text that is equal but for white space."""
@@ -65,10 +67,22 @@ def token_round_trips(spark: SparkSession, root: str) -> DataFrame:
                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents but for a held-out quarter, picked by a checksum of the id."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return toxicity.fit(documents(spark, root), labels.where(_quarter() != HELD_OUT))
+
+
+def _quarter() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+
+
 def toxic_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of a held-out quarter."""
-    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
-    model = toxicity.fit(docs, labels.where(remainder != 2))
-    scored = toxicity.score_documents(docs, model)
-    return scored.select("doc_id", F.coalesce(remainder == 2, F.lit(False)).alias("held_out"), "score", "predicted", "passages")
+    scored = toxicity.score_documents(documents(spark, root), toxicity_model(spark, root))
+    return scored.select("doc_id", F.coalesce(_quarter() == HELD_OUT, F.lit(False)).alias("held_out"), "score", "predicted", "passages")
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others."""
+    return passages.repeated_passages(documents(spark, root))

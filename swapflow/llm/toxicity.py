@@ -18,10 +18,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapflow.llm.common import staged
+from swapflow.llm.common import boxed, staged
 from swapflow.llm.shingles import mixed, shingle_sets
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -166,12 +166,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_stem
     return model
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel, least: float = 0.3) -> DataFrame:
-    """Add ``score`` (0 to 1), ``predicted`` and the toxic ``passages`` to every row of ``docs``.
-
-    Passages are spans of words, from 0 and with exclusive ends. A null or empty
-    text has none and gets the lowest score. Only ``text`` is looked at.
-    """
+def judged(docs: DataFrame, model: ToxicityModel, least: float) -> Column:
+    """The score of each text and, if it reaches ``least``, its toxic passages, as one struct."""
 
     @F.pandas_udf("score double, passages array<struct<first:int,end:int,sum:double>>")
     def judge(texts: pd.Series) -> pd.DataFrame:
@@ -179,5 +175,19 @@ def score_documents(docs: DataFrame, model: ToxicityModel, least: float = 0.3) -
         scores = [model.score(n, passages) for n, passages in found]
         return pd.DataFrame({"score": scores, "passages": [passages if s >= least else [] for s, (_, passages) in zip(scores, found)]})
 
-    judged = docs.withColumn("toxicity", judge(F.coalesce("text", F.lit(""))))
-    return judged.withColumns({"score": F.col("toxicity.score"), "predicted": (F.col("toxicity.score") >= least).cast("int"), "passages": F.col("toxicity.passages")}).drop("toxicity")
+    return judge(F.coalesce(docs["text"], F.lit("")))
+
+
+def score_documents(docs: DataFrame, model: ToxicityModel, least: float = 0.3) -> DataFrame:
+    """``doc_id, score`` (0 to 1), ``predicted`` and the toxic ``passages``, for every row of ``docs``.
+
+    Passages are spans of words, from 0 and with exclusive ends. A null or empty
+    text has none and gets the lowest score. Only ``text`` is looked at.
+    """
+    scored = docs.select("doc_id", judged(docs, model, least).alias("found"))
+    return scored.select("doc_id", "found.score", (F.col("found.score") >= least).cast("int").alias("predicted"), "found.passages")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose score is below ``least``, with their own columns."""
+    return docs.select(boxed(docs), judged(docs, model, least).alias("found")).where(F.col("found.score") < least).select("row.*")
