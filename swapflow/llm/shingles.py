@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,12 @@ class WordHasher:
         return mixed(sums * self.inverses[starts]), np.searchsorted(starts, bounds)
 
 
+@lru_cache(maxsize=1)
+def word_hasher() -> WordHasher:
+    """The hasher of this Python process for words between white space; it keeps its powers."""
+    return WordHasher()
+
+
 def rolling_hash(data: np.ndarray, window: int) -> np.ndarray:
     """A hash of each run of ``window`` neighbouring bytes."""
     values, total = _BYTE_CODES[data], np.zeros(max(0, len(data) - window + 1), np.uint64)
@@ -108,7 +115,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     A text with fewer words than ``size`` has its whole sequence as one shingle;
     one without words has none.
     """
-    hasher = WordHasher()
+    hasher = word_hasher()
     for data, bounds in text_bytes(texts):
         words, starts = hasher.hash(data, bounds)
         shingles = shingled(words, size)
