@@ -65,15 +65,17 @@ class NoticeSearch:
         for n, hits in found.items():
             _, length, errors, _ = self.notices[n]
             hits.sort()
-            end = -1
+            begin = end = None
             for (start, piece), (other, other_piece) in zip(hits, hits[1:]):
-                if piece != other_piece and other - start <= errors:
-                    if start - errors > end >= 0:
-                        yield n, max(0, begin), end
-                    if start - errors > end:
-                        begin = start - errors
-                    end = other + length + errors
-            if end >= 0:
+                if piece == other_piece or other - start > errors:
+                    continue
+                if end is not None and start - errors > end:
+                    yield n, max(0, begin), end
+                    end = None
+                if end is None:
+                    begin = start - errors
+                end = other + length + errors
+            if end is not None:
                 yield n, max(0, begin), end
 
 
