@@ -16,13 +16,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from swapflow.llm.shingles import rolling_hash, text_bytes
 from swapflow.llm.tokens import byte_of_character, encoder
 
 WINDOW = 24
 MEAN_CHUNK = 1024
-STORED_BYTES = 120_000_000
+STORED_BYTES = 40_000_000
+OBJECT_BYTES = 200
 
 # A space between two of these begins a token under every split pattern that joins a word to the space before it.
 PRINTED = np.array([33 <= b < 127 for b in range(256)])
@@ -41,7 +43,7 @@ def cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk and remembers the ids of up to ``STORED_BYTES`` of chunks."""
+    """Encodes texts chunk by chunk and remembers the ids of chunks, in about ``STORED_BYTES`` of memory."""
 
     def __init__(self, path: str):
         self.encoder, self.known, self.stored = encoder(path), {}, 0
@@ -61,7 +63,7 @@ class ChunkEncoder:
                 self.stored, new = 0, list(set(parts))
             for part, ids in zip(new, self.encoder.encode([p.decode() for p in new])):
                 self.known[part] = ids
-                self.stored += len(part) + len(ids)
+                self.stored += len(part) + len(ids) + OBJECT_BYTES
             place = np.searchsorted(at, bounds).tolist()
             for a, b in zip(place, place[1:]):
                 yield b"".join(map(self.known.__getitem__, parts[a:b]))
@@ -75,7 +77,7 @@ def _chunk_encoder(path: str) -> ChunkEncoder:
 @lru_cache(maxsize=1)
 def _token_bytes(path: str) -> list[bytes]:
     """What each id stands for."""
-    library = encoder(path).library
+    library = Tokenizer.from_file(path)
     special, byte = library.get_added_tokens_decoder(), byte_of_character()
     vocabulary = {i: t for t, i in library.get_vocab(with_added_tokens=True).items()}
     return [special[i].content.encode() if i in special else bytes(byte[c] for c in vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)]
