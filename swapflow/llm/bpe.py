@@ -25,6 +25,7 @@ WINDOW = 24
 MEAN_CHUNK = 1024
 STORED_BYTES = 40_000_000
 OBJECT_BYTES = 200
+ROWS_AT_ONCE = 500
 
 # A space between two of these begins a token under every split pattern that joins a word to the space before it.
 PRINTED = np.array([33 <= b < 127 for b in range(256)])
@@ -93,7 +94,9 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _chunk_encoder(tokenizer)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(chunks.encode(batch["text"]), pa.binary())], ["doc_id", "ids"])
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(chunks.encode(part["text"]), pa.binary())], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, ids binary")
@@ -105,8 +108,10 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = _token_bytes(tokenizer).__getitem__
         for batch in batches:
-            texts = [b"".join(map(of, np.frombuffer(ids.as_buffer(), "<u4").tolist())).decode(errors="replace") for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                texts = [b"".join(map(of, np.frombuffer(ids.as_buffer(), "<u4").tolist())).decode(errors="replace") for ids in part["ids"]]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     return tokens.select("doc_id", "ids").mapInArrow(read, f"doc_id {kind}, ids binary, text string")
