@@ -25,6 +25,7 @@ WINDOW = 24
 MEAN_CHUNK = 1024
 STORED_BYTES = 40_000_000
 OBJECT_BYTES = 200
+MAX_PIECES = 250_000
 ROWS_AT_ONCE = 500
 
 # A space between two of these begins a token under every split pattern that joins a word to the space before it.
@@ -47,7 +48,7 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers the ids of chunks, in about ``STORED_BYTES`` of memory."""
 
     def __init__(self, path: str):
-        self.encoder, self.known, self.stored = encoder(path), {}, 0
+        self.encoder, self.known, self.stored = encoder(path, MAX_PIECES), {}, 0
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""

@@ -78,7 +78,7 @@ class Encoder:
     token's string are encoded whole, since such a string breaks runs of spaces.
     """
 
-    def __init__(self, path: str, max_pieces: int = 250_000):
+    def __init__(self, path: str, max_pieces: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
@@ -130,6 +130,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, max_pieces: int = 400_000) -> Encoder:
     """The encoder of this Python process for the tokenizer file at ``path``."""
-    return Encoder(path)
+    return Encoder(path, max_pieces)
