@@ -1,32 +1,9 @@
-"""Helpers for small dimension tables."""
+"""Helpers for dimension tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task. Above it the
-# planner's shuffle join is used instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-_size_checked: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) input and is
-    remembered per plan; a larger table is returned unhinted so the optimizer
-    plans a shuffle join instead.
-    """
-    key = (df.semanticHash(), max_rows)
-    fits = _size_checked.get(key)
-    if fits is None:
-        fits = df.limit(max_rows + 1).count() <= max_rows
-        _size_checked[key] = fits
-    return F.broadcast(df) if fits else df
-
 
 def lower_trim(col):
     return F.lower(F.trim(col))

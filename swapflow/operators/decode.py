@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapflow.functions import hexwords as hx
-from swapflow.functions.dims import bounded_broadcast
 
 SWAP_FAMILIES = ("v2", "signed", "indexed", "vault")
 AGGREGATOR_FAMILY = "aggregator"
@@ -63,11 +62,11 @@ def layout_logs(logs: DataFrame, layouts: DataFrame, families) -> DataFrame:
 
 
 def _token_dim(tokens: DataFrame, prefix: str) -> DataFrame:
-    return bounded_broadcast(tokens.select(
+    return tokens.select(
         F.lower("token_address").alias(f"{prefix}_address"),
         F.col("decimals").alias(f"{prefix}_decimals"),
         F.col("asset_id").alias(f"{prefix}_asset_id"),
-    ))
+    )
 
 
 ALL_FAMILIES = SWAP_FAMILIES + (AGGREGATOR_FAMILY,)
@@ -97,10 +96,10 @@ def decode_swap_candidates(logs: DataFrame, layouts: DataFrame, pools: DataFrame
     fam = F.col("family")
     pool_key = F.when(fam == "vault", hx.address_of(F.col("topic1"))).otherwise(
         F.lower("contract_address"))
-    dim_pools = bounded_broadcast(pools.select(
+    dim_pools = pools.select(
         F.lower("pool_address").alias("pool_address"),
         F.transform("tokens", lambda t: F.lower(t)).alias("pool_tokens"),
-        "project", "version", "fee_bps", "factory_address"))
+        "project", "version", "fee_bps", "factory_address")
     df = base.withColumn("pool_address", pool_key).join(dim_pools, "pool_address", "left")
 
     data = F.col("data")
@@ -262,8 +261,8 @@ def decode_aggregator_events(logs: DataFrame, layouts: DataFrame, protocols: Dat
     if matched is None:
         matched = event_logs(logs, layouts)
     base = matched.where(F.col("family") == AGGREGATOR_FAMILY)
-    routers = bounded_broadcast(protocols.where(F.col("role") == "aggregator").select(
-        F.lower("address").alias("router_address"), F.col("project").alias("aggregator_project")))
+    routers = protocols.where(F.col("role") == "aggregator").select(
+        F.lower("address").alias("router_address"), F.col("project").alias("aggregator_project"))
     df = base.withColumn("router_address", F.lower("contract_address")).join(routers, "router_address", "inner")
     data = F.col("data")
     w = [hx.word(data, i) for i in range(4)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapflow.functions.dims import bounded_broadcast
 from swapflow.operators import pricing
 from swapflow.schemas import CHAIN_ID
 
@@ -41,8 +40,8 @@ def canonicalize_assets(swaps: DataFrame, tokens: DataFrame, merge_wrapped: bool
     """Asset ids of both sides from dim_tokens; optionally merge wrapped forms into their base asset."""
     asset = F.coalesce(F.col("wrapped_of"), F.col("asset_id")) if merge_wrapped else F.col("asset_id")
     dim = tokens.select(F.lower("token_address").alias("_addr"), asset.alias("_asset"))
-    sold = bounded_broadcast(dim.withColumnRenamed("_addr", "_s_addr").withColumnRenamed("_asset", "token_sold_asset_id"))
-    bought = bounded_broadcast(dim.withColumnRenamed("_addr", "_b_addr").withColumnRenamed("_asset", "token_bought_asset_id"))
+    sold = dim.withColumnRenamed("_addr", "_s_addr").withColumnRenamed("_asset", "token_sold_asset_id")
+    bought = dim.withColumnRenamed("_addr", "_b_addr").withColumnRenamed("_asset", "token_bought_asset_id")
     base = swaps.drop("token_sold_asset_id", "token_bought_asset_id")
     return (base.join(sold, F.lower(F.col("token_sold_address")) == F.col("_s_addr"), "left")
             .join(bought, F.lower(F.col("token_bought_address")) == F.col("_b_addr"), "left")
@@ -67,14 +66,12 @@ def flag_aggregator_internal(swaps: DataFrame, agg_events: DataFrame) -> DataFra
 def attach_protocols(swaps: DataFrame, pools: DataFrame, protocols: DataFrame,
                      receipts: DataFrame) -> DataFrame:
     """Pool project, version and factory, plus the role and project of the transaction's callee."""
-    p = bounded_broadcast(pools.select(F.lower("pool_address").alias("_pool"),
+    p = pools.select(F.lower("pool_address").alias("_pool"),
                                        F.col("project").alias("_p_project"),
-                                       F.col("version").alias("_p_version"),
-                                       F.col("factory_address").alias("_p_factory")))
-    callee_pool = bounded_broadcast(pools.select(F.lower("pool_address").alias("_callee_pool")))
-    proto = bounded_broadcast(protocols.select(F.lower("address").alias("_proto"),
-                                               F.col("role").alias("_role"),
-                                               F.col("project").alias("tx_to_project")))
+                                       F.col("version").alias("_p_version"), F.col("factory_address").alias("_p_factory"))
+    callee_pool = pools.select(F.lower("pool_address").alias("_callee_pool"))
+    proto = protocols.select(F.lower("address").alias("_proto"),
+                                               F.col("role").alias("_role"), F.col("project").alias("tx_to_project"))
     r = receipts.select("tx_hash", F.lower("tx_to").alias("tx_to"))
     out = (swaps.drop("tx_to")
            .join(p, F.col("pool_address") == F.col("_pool"), "left")
@@ -93,7 +90,7 @@ def filter_factory_allowlist(swaps: DataFrame, pools: DataFrame, protocols: Data
     """Keep swaps of pools whose factory is an onboarded factory in dim_protocols."""
     allow = protocols.where(F.col("role") == "factory").select(F.lower("address").alias("_factory"))
     pool_factory = pools.select(F.lower("pool_address").alias("_pool"), F.lower("factory_address").alias("_factory"))
-    allowed_pools = bounded_broadcast(pool_factory.join(allow, "_factory", "left_semi").select("_pool"))
+    allowed_pools = pool_factory.join(allow, "_factory", "left_semi").select("_pool")
     return swaps.join(allowed_pools, F.col("pool_address") == F.col("_pool"), "left_semi")
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapflow.functions.dims import bounded_broadcast
 from swapflow.operators import enrich, pricing
 
 QUOTE_ASSETS = ("NAT", "USDA", "USDB")
@@ -23,9 +22,8 @@ def quote_legs(swaps: DataFrame, pools: DataFrame, tokens: DataFrame, prices: Da
 
     Swaps whose quote side has no price are skipped.
     """
-    quotes = bounded_broadcast(tokens.where(F.col("asset_id").isin(list(quote_assets)))
-                               .select(F.lower("token_address").alias("_q")).distinct())
-    two = bounded_broadcast(pools.where(F.size("tokens") == 2).select(F.lower("pool_address").alias("_pool")))
+    quotes = tokens.where(F.col("asset_id").isin(list(quote_assets))).select(F.lower("token_address").alias("_q")).distinct()
+    two = pools.where(F.size("tokens") == 2).select(F.lower("pool_address").alias("_pool"))
     s = swaps.join(two, F.col("pool_address") == F.col("_pool"), "left_semi")
     s = (s.join(quotes.withColumnRenamed("_q", "_qs"), F.col("token_sold_address") == F.col("_qs"), "left")
           .join(quotes.withColumnRenamed("_q", "_qb"), F.col("token_bought_address") == F.col("_qb"), "left"))
@@ -84,7 +82,7 @@ def enrich_usd_tiered(swaps: DataFrame, prices: DataFrame, implied: DataFrame, t
     feed_ticks = pricing.best_tick_per_time(pricing.valid_ticks(prices.where(F.col("source").isin(list(feed_sources)))))
     tier1 = pricing.enrich_usd_asof(swaps, prices, tolerance_s, ticks=feed_ticks)
     assets = tokens.select(F.lower("token_address").alias("_addr"), "asset_id")
-    implied_ticks = (implied.join(F.broadcast(assets), F.col("token_address") == F.col("_addr"), "inner")
+    implied_ticks = (implied.join(assets, F.col("token_address") == F.col("_addr"), "inner")
                      .select(F.col("asset_id").alias("contract_address"), F.col("price_time").alias("timestamp"),
                              "price_usd", F.lit("dex_implied").alias("source")))
     implied_ticks = pricing.best_tick_per_time(implied_ticks)

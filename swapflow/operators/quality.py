@@ -173,7 +173,7 @@ def dq_new_factories(swaps: DataFrame, pools: DataFrame, protocols: DataFrame,
     pf = pools.select(F.lower("pool_address").alias("_pool"), F.lower("factory_address").alias("factory_address"))
     unlisted = pf.join(allow, "factory_address", "left_anti")
     s = swaps.select("pool_address", "block_time", "amount_usd").join(
-        F.broadcast(unlisted), F.col("pool_address") == F.col("_pool"), "inner")
+        unlisted, F.col("pool_address") == F.col("_pool"), "inner")
     daily = (s.groupBy("factory_address", F.to_date("block_time").alias("day"))
              .agg(F.countDistinct("pool_address").alias("n_pools"), F.sum("amount_usd").alias("daily_usd")))
     return daily.where(F.col("daily_usd") > F.lit(min_daily_usd))
@@ -194,7 +194,7 @@ def dq_unknown_projects(swap_logs: DataFrame, pools: DataFrame, protocols: DataF
     known = (pools.select(F.lower("pool_address").alias("contract_address"))
              .unionByName(protocols.select(F.lower("address").alias("contract_address"))).distinct())
     s = swap_logs.select(F.lower("contract_address").alias("contract_address"), "block_time")
-    return (s.join(F.broadcast(known), "contract_address", "left_anti")
+    return (s.join(known, "contract_address", "left_anti")
             .groupBy("contract_address")
             .agg(F.count(F.lit(1)).alias("n_logs"), F.min("block_time").alias("first_seen"),
                  F.max("block_time").alias("last_seen")))

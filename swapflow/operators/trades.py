@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapflow.functions.dims import bounded_broadcast
 from swapflow.operators import pricing
 from swapflow.schemas import CHAIN_ID
 
@@ -83,7 +82,7 @@ def trades_from_aggregator(swaps: DataFrame, agg_events: DataFrame) -> DataFrame
 def trades_from_router(swaps: DataFrame, protocols: DataFrame, agg_events: DataFrame | None = None,
                        chain_hops: bool = True) -> DataFrame:
     """Routed transactions: merge swaps by (sold, bought, taker), chaining hops when enabled."""
-    routers = bounded_broadcast(router_addresses(protocols))
+    routers = router_addresses(protocols)
     sw = swaps
     if agg_events is not None:
         sw = sw.join(agg_events.select("tx_hash"), "tx_hash", "left_anti")
@@ -134,7 +133,7 @@ def trades_from_router(swaps: DataFrame, protocols: DataFrame, agg_events: DataF
 
 def trades_from_direct(swaps: DataFrame, protocols: DataFrame, agg_events: DataFrame | None = None) -> DataFrame:
     """Every remaining swap (no aggregator event, callee not a router) is its own trade."""
-    routers = bounded_broadcast(router_addresses(protocols).select("_router"))
+    routers = router_addresses(protocols).select("_router")
     sw = swaps
     if agg_events is not None:
         sw = sw.join(agg_events.select("tx_hash"), "tx_hash", "left_anti")
@@ -167,8 +166,8 @@ def derive_user_trades(swaps: DataFrame, agg_events: DataFrame, protocols: DataF
     trades = composite.unionByName(direct.select(*TRADE_PATH_COLUMNS))
     w = Window.partitionBy("tx_hash").orderBy("order_key")
     tok = tokens.select(F.lower("token_address").alias("_addr"), F.col("asset_id").alias("_asset"))
-    sold = bounded_broadcast(tok.withColumnRenamed("_addr", "_s").withColumnRenamed("_asset", "token_sold_asset_id"))
-    bought = bounded_broadcast(tok.withColumnRenamed("_addr", "_b").withColumnRenamed("_asset", "token_bought_asset_id"))
+    sold = tok.withColumnRenamed("_addr", "_s").withColumnRenamed("_asset", "token_sold_asset_id")
+    bought = tok.withColumnRenamed("_addr", "_b").withColumnRenamed("_asset", "token_bought_asset_id")
     out = (trades.withColumn("trade_index", (F.row_number().over(w) - 1).cast("int"))
            .join(sold, F.col("token_sold_address") == F.col("_s"), "left")
            .join(bought, F.col("token_bought_address") == F.col("_b"), "left")

@@ -54,7 +54,7 @@ def replace_transactions(spark: SparkSession, trades_path: str, derived: DataFra
         keep = stored.join(new.select("tx_hash").distinct(), "tx_hash", "left_anti").select(*USER_TRADE_COLUMNS, sink.DATE_PARTITION)
         new = keep.unionByName(new)
     staged = sink.stage(new, "trades-stage")
-    sink.overwrite_partitions(staged.repartition(sink.DATE_PARTITION), trades_path, [sink.DATE_PARTITION])
+    sink.overwrite_partitions(staged, trades_path, [sink.DATE_PARTITION])
 
 
 def load_pool_swaps(spark: SparkSession, root: str, decoder_version: str = "0.1.0") -> DataFrame:
@@ -103,7 +103,7 @@ def repair_decimals(stored: DataFrame, tokens: DataFrame, corrected: DataFrame,
     """Rescale stored swaps whose sold or bought token's decimals changed, and price them again."""
     old = tokens.select(F.lower("token_address").alias("_a"), F.col("decimals").alias("_old"))
     new = corrected.select(F.lower("token_address").alias("_a"), F.col("decimals").alias("_new"))
-    changed = F.broadcast(old.join(new, "_a").where(~F.col("_old").eqNullSafe(F.col("_new"))).select("_a", "_new"))
+    changed = old.join(new, "_a").where(~F.col("_old").eqNullSafe(F.col("_new"))).select("_a", "_new")
     s = (stored.join(changed.withColumnRenamed("_a", "_sa").withColumnRenamed("_new", "_sd"),
                      F.col("token_sold_address") == F.col("_sa"), "left")
          .join(changed.withColumnRenamed("_a", "_ba").withColumnRenamed("_new", "_bd"),
@@ -120,7 +120,7 @@ def repair_decimals(stored: DataFrame, tokens: DataFrame, corrected: DataFrame,
 def corrected_decimals(tokens: DataFrame, flagged: DataFrame, decimals: int = 18) -> DataFrame:
     """dim_tokens with ``decimals`` applied to every flagged token address."""
     f = flagged.select(F.lower("token_sold_address").alias("_f")).distinct()
-    return (tokens.join(F.broadcast(f), F.lower("token_address") == F.col("_f"), "left")
+    return (tokens.join(f, F.lower("token_address") == F.col("_f"), "left")
             .withColumn("decimals", F.when(F.col("_f").isNotNull(), F.lit(decimals)).otherwise(F.col("decimals")))
             .drop("_f"))
 
@@ -130,22 +130,3 @@ def repair_decimals_query(spark: SparkSession, root: str, as_of=AS_OF, decimals:
     flagged = quality.dq_wrong_decimals(p.swaps, as_of)
     return repair_decimals(p.swaps, p.t.dim_tokens, corrected_decimals(p.t.dim_tokens, flagged, decimals),
                            p.t.token_prices, ticks=p.ticks)
-
-
-def validator_churn_job(spark: SparkSession, root: str, table_path: str, results_path: str, as_of=AS_OF,
-                        keep_days: int = 365) -> DataFrame:
-    """Upsert hourly churn by hour, keep 365 days, record check results and gate publication."""
-    from swapflow.operators.churn import validator_churn_hourly
-    from swapflow.plans.quality import rule_results
-    fresh = validator_churn_hourly(read_table(spark, root, "validator_snapshots"))
-    if sink.path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
-        fresh = stored.join(fresh.select("block_time_hour"), "block_time_hour", "left_anti").unionByName(fresh)
-    from swapflow.functions.times import ts
-    kept = fresh.where(F.col("block_time_hour") >= ts(as_of) - F.make_interval(days=F.lit(keep_days)))
-    staged = sink.stage(kept, "churn-stage")
-    staged.write.mode("overwrite").parquet(table_path)
-    table = spark.read.parquet(table_path)
-    results = rule_results(Pipeline(spark, root).swaps, table, as_of)
-    results.write.mode("append").parquet(results_path)
-    return table

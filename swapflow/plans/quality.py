@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapflow import schemas
-from swapflow.operators import churn, decode, quality
+from swapflow.operators import audit, churn, decode, quality
 from swapflow.functions.times import ts
 from swapflow.plans.pipeline import AS_OF, Pipeline
 from swapflow.session import fresh_path
@@ -255,3 +255,8 @@ def classify_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
         null_prices=quality.dq_null_price_rate(p.swaps),
         quarantine=quality.dq_quarantine_rate(p.candidates),
     )
+
+
+def reconcile_block_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks whose logs differ in number from the block explorer's figure."""
+    return audit.reconcile_block_counts(Pipeline(spark, root).raw_logs, spark.read.parquet(f"{root}/explorer_block_counts.parquet"))

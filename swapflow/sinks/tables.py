@@ -47,10 +47,27 @@ def with_date_partition(df: DataFrame, time_col: str = "block_time") -> DataFram
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
     """Replace exactly the partitions present in ``df``; other partitions keep their files."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spread = df.hint("rebalance", *[F.col(c) for c in partition_cols])  # a busy partition is written by several tasks
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, touched: DataFrame) -> None:
+    """Make the partitions listed in ``touched`` hold exactly the rows of ``df``; ``df`` must not read ``path``.
+
+    A partition without new rows gets an empty file, as a dynamic overwrite would
+    leave its old rows in place.
+    """
+    columns = touched.columns
+    emptied = touched.join(df.select(*columns).distinct(), columns, "left_anti").distinct().collect()
+    overwrite_partitions(df, path, columns)
+    nothing = df.drop(*columns).where("false")
+    for row in emptied:  # dates or hours, not data
+        folder = "/".join([path, *(f"{c}={row[c]}" for c in columns)])
+        if path_exists(df.sparkSession, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared folder and read it back (cuts lineage)."""
     spark = df.sparkSession
@@ -66,8 +83,22 @@ def land_raw_logs(logs: DataFrame, path: str, t1=None, t2=None) -> DataFrame:
         sel = sel.where(F.col("block_time") >= ts(t1))
     if t2 is not None:
         sel = sel.where(F.col("block_time") < ts(t2))
-    out = sel.withColumn("dt", F.to_date("block_time")).withColumn("hour", F.hour("block_time"))
-    overwrite_partitions(out.repartition("dt", "hour"), path, ["dt", "hour"])
+    hours = lambda df: df.withColumn("dt", F.to_date("block_time")).withColumn("hour", F.hour("block_time"))
+    out = rows = hours(sel)
+    if path_exists(logs.sparkSession, path) and (t1 is not None or t2 is not None):
+        # The first and the last hour may hold stored rows outside the window.
+        stored = logs.sparkSession.read.schema(out.schema).parquet(path)
+        hour = F.date_trunc("hour", "block_time")
+        inside, covered = F.lit(True), F.lit(True)
+        if t1 is not None:
+            inside, covered = inside & (F.col("block_time") >= ts(t1)), covered & (hour >= F.date_trunc("hour", ts(t1)))
+        if t2 is not None:
+            inside, covered = inside & (F.col("block_time") < ts(t2)), covered & (hour < ts(t2))
+        stored = stored.where(covered)
+        rows = stage(rows.unionByName(stored.where(~inside)), "landed-hours")
+        replace_partitions(rows, path, stored.select("dt", "hour").distinct())
+    else:
+        overwrite_partitions(rows, path, ["dt", "hour"])
     back = logs.sparkSession.read.schema(out.schema).parquet(path)
     if t1 is not None:
         back = back.where(F.col("block_time") >= ts(t1))
@@ -131,7 +162,7 @@ def write_upsert(spark: SparkSession, path: str, incoming: DataFrame, keys, upda
     else:
         merged = upsert_versioned(None, inc, keys, update_cols, version_col)
     staged = stage(merged, "upsert-stage")
-    overwrite_partitions(staged.repartition(DATE_PARTITION), path, [DATE_PARTITION])
+    overwrite_partitions(staged, path, [DATE_PARTITION])
 
 
 def replace_window(spark: SparkSession, path: str, rows: DataFrame, schema_cols, t1, t2,
@@ -143,6 +174,7 @@ def replace_window(spark: SparkSession, path: str, rows: DataFrame, schema_cols,
     """
     inside = rows.where((F.col(time_col) >= ts(t1)) & (F.col(time_col) < ts(t2))).select(*schema_cols)
     new = with_date_partition(inside)
+    days = new.select(DATE_PARTITION).distinct()
     if path_exists(spark, path):
         stored = spark.read.parquet(path)
         days = (stored.select(DATE_PARTITION).where((F.col(DATE_PARTITION) >= F.to_date(ts(t1)))
@@ -152,8 +184,8 @@ def replace_window(spark: SparkSession, path: str, rows: DataFrame, schema_cols,
                 .where((F.col(time_col) < ts(t1)) | (F.col(time_col) >= ts(t2)))
                 .select(*schema_cols, DATE_PARTITION))
         new = keep.unionByName(new)
-    staged = stage(new, "window-stage")
-    overwrite_partitions(staged.repartition(DATE_PARTITION), path, [DATE_PARTITION])
+    days = stage(days, "window-days")
+    replace_partitions(stage(new, "window-stage"), path, days)
 
 
 def upsert_in_window(spark: SparkSession, path: str, incoming: DataFrame, key: str, time_col: str,
@@ -171,7 +203,7 @@ def upsert_in_window(spark: SparkSession, path: str, incoming: DataFrame, key: s
                 .join(inc.select(key), key, "left_anti"))
         inc = kept.select(*inc.columns).unionByName(inc)
     staged = stage(inc, "upsert-window-stage")
-    overwrite_partitions(staged.repartition(DATE_PARTITION), path, [DATE_PARTITION])
+    overwrite_partitions(staged, path, [DATE_PARTITION])
 
 
 def replace_hours(spark: SparkSession, path: str, rows: DataFrame, hour_col: str = "hour") -> None:
@@ -187,12 +219,12 @@ def replace_hours(spark: SparkSession, path: str, rows: DataFrame, hour_col: str
         kept = (spark.read.parquet(path).join(F.broadcast(touched), DATE_PARTITION, "left_semi")
                 .join(hours, hour_col, "left_anti"))
         new = stage(kept.select(*new.columns).unionByName(new), "mart-stage")
-    overwrite_partitions(new.repartition(DATE_PARTITION), path, [DATE_PARTITION])
+    overwrite_partitions(new, path, [DATE_PARTITION])
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a small control table whole."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 def append_by_date(df: DataFrame, path: str, time_col: str) -> None:
@@ -205,9 +237,16 @@ def append_by_date(df: DataFrame, path: str, time_col: str) -> None:
 
 
 def write_keyed(df: DataFrame, path: str, keys, time_col: str = "block_time") -> None:
-    """Write rows partitioned by date, replacing the touched dates (re-runs give the same files' content)."""
+    """Write rows partitioned by date; a stored row of the same key is replaced, all others stay.
+
+    Running again with the same rows leaves the table unchanged.
+    """
     out = with_date_partition(df.dropDuplicates(list(keys)), time_col)
-    overwrite_partitions(out.repartition(DATE_PARTITION), path, [DATE_PARTITION])
+    if path_exists(df.sparkSession, path):
+        out = stage(out, "keyed-rows")
+        stored = df.sparkSession.read.schema(out.schema).parquet(path).join(out.select(DATE_PARTITION).distinct(), DATE_PARTITION, "left_semi")
+        out = stage(stored.join(out.select(*keys), list(keys), "left_anti").select(*out.columns).unionByName(out), "keyed-merge")
+    overwrite_partitions(out, path, [DATE_PARTITION])
 
 
 def write_clustered(df: DataFrame, path: str, cluster_cols=("token_sold_asset_id", "token_bought_asset_id"),
@@ -215,7 +254,7 @@ def write_clustered(df: DataFrame, path: str, cluster_cols=("token_sold_asset_id
     """One folder per UTC date; inside it rows sorted by asset pair then time, so Parquet
     row-group statistics let pair-and-time filters skip most of the data."""
     out = with_date_partition(df, time_col)
-    (out.repartitionByRange(DATE_PARTITION, *cluster_cols)
+    (out.repartitionByRange(DATE_PARTITION, *cluster_cols, time_col)
      .sortWithinPartitions(DATE_PARTITION, *cluster_cols, time_col)
      .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(DATE_PARTITION).parquet(path))
@@ -239,7 +278,7 @@ def retention_tiers(df: DataFrame, as_of, expire_days: int | None = None, hot_da
         kept = df.where(t >= ts(as_of) - F.make_interval(days=F.lit(expire_days)))
         return kept.withColumn("tier", F.lit("hot"))
     hot = t >= ts(as_of) - F.make_interval(days=F.lit(hot_days))
-    warm = t >= F.add_months(ts(as_of), -warm_months).cast("timestamp")
+    warm = t >= ts(as_of) - F.make_interval(months=F.lit(warm_months))
     return df.withColumn("tier", F.when(hot, "hot").when(warm, "warm").otherwise("archive"))
 
 

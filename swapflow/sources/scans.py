@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapflow.functions.dims import bounded_broadcast
 from swapflow.functions.times import ts, to_datetime
 from swapflow.operators.decode import LOG_COLUMNS, SWAP_FAMILIES, layouts_of
 
@@ -26,8 +25,8 @@ def scan_swap_logs(logs: DataFrame, layouts: DataFrame, day) -> DataFrame:
 
 def scan_aggregator_logs(logs: DataFrame, protocols: DataFrame, t1=None, t2=None) -> DataFrame:
     """Logs of any topic emitted by known aggregator contracts in [t1, t2); repeats kept."""
-    aggs = bounded_broadcast(protocols.where(F.col("role") == "aggregator").select(
-        F.lower("address").alias("_agg"), F.col("project").alias("aggregator_project")))
+    aggs = protocols.where(F.col("role") == "aggregator").select(
+        F.lower("address").alias("_agg"), F.col("project").alias("aggregator_project"))
     sel = logs
     if t1 is not None:
         sel = sel.where(F.col("block_time") >= ts(t1))
