@@ -16,8 +16,9 @@ INSIDE_RUN = re.compile(r"\s \s")
 CUT = re.compile(r"(?<=\S) | (?=\S)")
 SLICE_CHARS = 1_000_000
 
-# A word of letters that have one code point each and no context when lowered, and a mark that may follow it.
-WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]?)")
+# A word of letters that have one code point each and no context when lowered, and the marks that may follow it.
+# An apostrophe may begin a word's ending, and a less-than sign a special token.
+WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]{0,4})")
 WORD_END = "</w>"
 
 
@@ -87,7 +88,7 @@ class Encoder:
         self.max_pieces = max_pieces
         self.pieces: dict[str | tuple[str], bytes] = {}  # a string stands for itself after a space
         self.words = WordMerger(self.library)
-        self.marks = dict(zip(["", *".,:;!?"], [b"", *self._whole([*".,:;!?"])]))
+        self.marks = {"": b""}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -102,6 +103,8 @@ class Encoder:
             else:
                 other.append(piece)
                 texts.append(text)
+        marks = list({mark for _, _, mark in plain}.difference(self.marks))
+        self.marks.update(zip(marks, self._whole(marks)))
         words = list({word for _, word, _ in plain})
         ids = dict(zip(words, self.words.encode(words)))
         self.pieces.update((piece, ids[word] + self.marks[mark]) for piece, word, mark in plain)
