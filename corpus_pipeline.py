@@ -25,8 +25,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return neardup.drop_near_copies(docs)
+    """Keep one document of each group whose sets of five-word shingles are at least 80 percent alike."""
+    return neardup.drop_near_copies(docs, neardup.Likeness(words=5))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -102,6 +102,15 @@ def test_near_copies_match_brute_force(spark, texts, cell_shingles):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_pipeline_keeps_texts_that_differ_in_many_places(spark, data_root):
+    base = words(40, 300)
+    other = [f"other{k}" if k % 25 == 12 else w for k, w in enumerate(base)]
+    one, two = (shingle_set(" ".join(t), 5) for t in (base, other))
+    assert 0.64 < len(one & two) / len(one | two) < 0.68
+    table = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(other)), (3, " ".join(base[:-1]))], "doc_id bigint, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, table, data_root).collect()} == {1, 2}
+
+
 def test_shared_passages(docs):
     found = {(r["doc_id"], r["source_id"]): r for r in passages.repeated_passages(docs).collect()}
     row = found[8, 9]
