@@ -118,6 +118,14 @@ def test_shared_passages(docs):
     assert {i for pair in found for i in pair} == {4, 5, 6, 7, 8, 9}
 
 
+def test_passages_with_a_phrase_that_also_stands_earlier(spark):
+    passage, lead = words(50, 70), words(51, 60)
+    source = lead[:20] + passage[32:40] + lead[20:] + passage
+    table = spark.createDataFrame([(1, " ".join(source)), (2, " ".join(words(52, 150) + passage))], "doc_id bigint, text string")
+    row = passages.repeated_passages(table).first()
+    assert (row["doc_id"], row["start"], row["end"], row["source_start"], row["source_end"]) == (2, 150, 220, 68, 138)
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = sharding.assign_shards(docs, shards=4).collect()
     slots = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(4)}
