@@ -126,6 +126,17 @@ def test_passages_with_a_phrase_that_also_stands_earlier(spark):
     assert (row["doc_id"], row["start"], row["end"], row["source_start"], row["source_end"]) == (2, 150, 220, 68, 138)
 
 
+@pytest.mark.parametrize("part_rows", [2000, 2])
+def test_passages_whose_sentences_also_stand_in_short_texts(spark, part_rows):
+    passage = words(60, 60)
+    # Each short text holds 40 words of the passage only.
+    short = {100 + k: words(200 + k, 10) + passage[k % 5 * 5:k % 5 * 5 + 40] + words(300 + k, 10) for k in range(20)}
+    long = {10 + k: words(70 + k, 100 + k) + passage for k in range(4)}
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in (short | long).items()], "doc_id bigint, text string")
+    rows = passages.repeated_passages(table, part_rows=part_rows).collect()
+    assert {(r["doc_id"], r["start"], r["end"]) for r in rows} == {(10 + k, 100 + k, 160 + k) for k in range(1, 4)}
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = sharding.assign_shards(docs, shards=4).collect()
     slots = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(4)}
