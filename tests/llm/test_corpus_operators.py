@@ -144,6 +144,16 @@ def test_shards_are_even_and_gapless(docs):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1 and len(rows) == docs.count()
 
 
+def test_shards_gather_a_frequent_text_and_small_groups(spark):
+    texts = ["frequent"] * 400 + [f"copied {k}" for k in range(60) for _ in range(4)] + [f"single {k}" for k in range(560)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    held = {}
+    for row in sharding.assign_shards(table).collect():
+        held.setdefault(texts[row["doc_id"]], set()).add(row["shard"])
+    assert len(held["frequent"]) == 3  # of 150 rows each
+    assert all(len(held[f"copied {k}"]) == 1 for k in range(60))
+
+
 def test_toxic_texts_are_found_on_held_out_rows(spark):
     # Invented insults, put into invented texts.
     rng, rows = random.Random(3), []
