@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapflow.llm import bpe, exact, licenses, neardup, packing, passages, secrets, sharding, toxicity, vectors
+from swapflow.llm import bpe, exact, licenses, neardup, packing, passages, secrets, sharding, suffixes, toxicity, vectors
 from swapflow.llm.common import documents
 from swapflow.llm.tokens import tokenizer_path
 
@@ -86,3 +86,10 @@ def toxic_scores(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that documents share with others."""
     return passages.repeated_passages(documents(spark, root))
+
+
+def without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is left without strings of 50 bytes that earlier documents hold."""
+    cut = suffixes.remove_repeated(documents(spark, root), with_text=False)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
