@@ -29,7 +29,7 @@ from swapflow.session import fresh_path
 
 LEAST = 50
 GRAM = 16
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 SLICE_BYTES = 500_000
 SORTED_BYTES = 2_000_000
 # A fragment has at most so many windows, one bit of an answer each.
@@ -46,7 +46,7 @@ KEPT_PARTS = "n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept
 class Cells:
     """How work is divided: digests a cell, fragments of one anchor sorted together, and buckets of the blocks."""
 
-    digests: int = 1_000_000
+    digests: int = 400_000
     crowd: int = 50_000
     buckets: int = 64
 
