@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_TOLERANCE_S = 900
 DEFAULT_BUCKET_S = 3600
+DAY_S = 86_400
 
 
 def valid_ticks(prices: DataFrame) -> DataFrame:
@@ -56,6 +57,15 @@ def _bucket(ts: Column, bucket_s: int) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(bucket_s))
 
 
+def _opening_ticks(probe_rows: DataFrame, tick_rows: DataFrame) -> DataFrame:
+    """For each token's day with probes, the token's last tick before that day."""
+    closes = tick_rows.groupBy("token", "_bucket").agg(F.max("_tick").alias("_close"))
+    days = probe_rows.select("token", "_bucket").distinct().join(closes, ["token", "_bucket"], "full_outer")
+    earlier = Window.partitionBy("token").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.withColumn("_tick", F.last("_close", ignorenulls=True).over(earlier)).where(F.col("_tick").isNotNull())
+    return opening.select("token", F.col("_tick.ts").alias("time"), F.lit(0).alias("_kind"), "_tick", "_bucket")
+
+
 def asof_prices(probes: DataFrame, ticks: DataFrame, tolerance_s: int | None = DEFAULT_TOLERANCE_S,
                 bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Latest tick at or before each probe (token, time), within ``tolerance_s`` seconds.
@@ -64,21 +74,23 @@ def asof_prices(probes: DataFrame, ticks: DataFrame, tolerance_s: int | None = D
     timestamp, price_usd, source), already valid and reduced per timestamp.
     Returns (token, time, price_usd, price_source, tick_time,
     price_staleness_seconds); price columns are NULL when no tick qualifies.
-    With ``tolerance_s`` None there is no staleness limit and each token's
-    probes and ticks form one window partition (bounded by the time span).
+    With ``tolerance_s`` None there is no staleness limit: each day with probes
+    begins with the token's last tick of earlier days, so no token's whole
+    history comes together in one task.
     """
+    if tolerance_s is None:
+        bucket_s = DAY_S
     probe_rows = (probes.select("token", "time").distinct()
                   .select("token", "time", F.lit(1).alias("_kind"),
                           F.lit(None).cast("struct<ts:timestamp,price_usd:double,source:string>").alias("_tick"),
-                          (_bucket(F.col("time"), bucket_s) if tolerance_s is not None
-                           else F.lit(0).cast("bigint")).alias("_bucket")))
+                          _bucket(F.col("time"), bucket_s).alias("_bucket")))
     # A tick at p serves events in [p, p + tolerance]: copy it into every bucket of that span.
     if tolerance_s is not None:
         tick_bucket = F.explode(F.sequence(
             _bucket(F.col("timestamp"), bucket_s),
             _bucket(F.col("timestamp") + F.make_interval(secs=F.lit(tolerance_s)), bucket_s)))
     else:
-        tick_bucket = F.lit(0).cast("bigint")
+        tick_bucket = _bucket(F.col("timestamp"), bucket_s)
     tick_rows = ticks.select(
         F.col("contract_address").alias("token"),
         F.col("timestamp").alias("time"),
@@ -86,6 +98,8 @@ def asof_prices(probes: DataFrame, ticks: DataFrame, tolerance_s: int | None = D
         F.struct(F.col("timestamp").alias("ts"), "price_usd", "source").alias("_tick"),
         tick_bucket.alias("_bucket"),
     )
+    if tolerance_s is None:
+        tick_rows = tick_rows.unionByName(_opening_ticks(probe_rows, tick_rows))
     w = (Window.partitionBy("token", "_bucket").orderBy("time", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = (probe_rows.unionByName(tick_rows)
@@ -153,16 +167,17 @@ def enrich_usd_minute(events: DataFrame, prices: DataFrame, token_col: str = "to
 
 
 def enrich_usd_live(events: DataFrame, prices: DataFrame, oracle_sources=("oracle_a",),
-                    tolerance_s: int = DEFAULT_TOLERANCE_S, cache_ttl_s: int = 3600,
+                    tolerance_s: int = DEFAULT_TOLERANCE_S, cache_ttl_s: int = 3600, cache_sources=None,
                     token_col: str = "token_sold_address", time_col: str = "block_time",
                     amount_col: str = "token_sold_amount") -> DataFrame:
     """Live pricing: the oracle feed's tick within ``tolerance_s``, else the cache of recent ticks.
 
-    The cache holds the latest tick of any source for ``cache_ttl_s`` seconds.
+    The cache holds the latest tick of ``cache_sources`` (default: any source) for ``cache_ttl_s`` seconds.
     ``price_tier`` records which one priced the row ('oracle' or 'cache').
     """
     oracle = best_tick_per_time(valid_ticks(prices.where(F.col("source").isin(list(oracle_sources)))))
-    cache = best_tick_per_time(valid_ticks(prices))
+    cached = prices if cache_sources is None else prices.where(F.col("source").isin(list(cache_sources)))
+    cache = best_tick_per_time(valid_ticks(cached))
     probes = events.select(F.col(token_col).alias("token"), F.col(time_col).alias("time"))
     o = asof_prices(probes, oracle, tolerance_s).select(
         "token", "time", F.struct("price_usd", "price_source", "price_staleness_seconds").alias("_o"))

@@ -10,10 +10,12 @@ single writer per table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from swapflow.functions.times import ts
 from swapflow.functions.versions import version_key
@@ -41,6 +43,16 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     return n
 
 
+def newest_change(spark: SparkSession, path: str) -> int:
+    """When the newest data file under ``path`` was written, in milliseconds (a metadata listing)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    newest = 0
+    while files.hasNext():
+        newest = max(newest, files.next().getModificationTime())
+    return newest
+
+
 def with_date_partition(df: DataFrame, time_col: str = "block_time") -> DataFrame:
     return df.withColumn(DATE_PARTITION, F.to_date(time_col))
 
@@ -73,7 +85,41 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     p = fresh_path(spark, name)
     df.write.mode("errorifexists").parquet(p)
-    return spark.read.parquet(p)
+    return spark.read.schema(df.schema).parquet(p)
+
+
+def read_dates(spark: SparkSession, path: str, dates: list[dt.date], partitions: str = "dt date",
+               columns: T.StructType | None = None) -> DataFrame:
+    """The rows of a date-partitioned table on the given dates; only their folders are listed and read.
+
+    ``columns`` declares the schema without the ``partitions``; it is needed where none of the dates may be stored yet.
+    """
+    folders = [f for f in (os.path.join(path, f"{DATE_PARTITION}={d.isoformat()}") for d in dates) if path_exists(spark, f)]
+    reader = spark.read.option("basePath", path)
+    if columns is not None:
+        schema = T.StructType(columns.fields + T.StructType.fromDDL(partitions).fields)
+        if not folders:
+            return spark.createDataFrame([], schema)
+        reader = reader.schema(schema)
+    return reader.parquet(*folders)
+
+
+def write_dates(df: DataFrame, path: str, dates: list[dt.date]) -> None:
+    """Make the given dates of a table hold exactly the rows of ``df``, which must not read ``path``."""
+    overwrite_partitions(df, path, [DATE_PARTITION])
+    filled = {r[0] for r in df.select(DATE_PARTITION).distinct().collect()}
+    nothing = df.drop(DATE_PARTITION).where("false")
+    for date in dates:
+        folder = os.path.join(path, f"{DATE_PARTITION}={date.isoformat()}")
+        if date not in filled and path_exists(df.sparkSession, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+
+
+def replace_on_dates(spark: SparkSession, path: str, rows: DataFrame, dates: list[dt.date], replaced: DataFrame) -> None:
+    """Store ``rows`` in place of all rows of these dates whose key is in ``replaced``; its columns are the key."""
+    stored = read_dates(spark, path, dates, columns=T.StructType([f for f in rows.schema.fields if f.name != DATE_PARTITION]))
+    kept = stored.join(replaced, replaced.columns, "left_anti")
+    write_dates(stage(kept.select(*rows.columns).unionByName(rows), "replaced-rows"), path, dates)
 
 
 def land_raw_logs(logs: DataFrame, path: str, t1=None, t2=None) -> DataFrame:
