@@ -28,6 +28,11 @@ WORDS = re.compile(r"[^\W\d_]+")
 STEM_CHARS = (6, 5, 4)
 REMEMBERED_WORDS = 300_000
 CHANCE_PEAK = 3.0
+# Chance peaks of log-odds fall off by e for each unit; so many texts' worth of that is mixed into what was seen.
+USUAL_PEAKS = 50
+APART = 50
+# Without evidence a text is most likely clean, however many of the labelled ones are toxic.
+MOST_PRIOR = 0.1
 
 
 def words(text: str) -> list[str]:
@@ -58,37 +63,48 @@ class ToxicityModel:
             self.seen[word] = next((self.scores[s] for s in stems(word) if s in self.scores), 0.0)
         return list(map(self.seen.__getitem__, found))
 
-    def segments(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
-        """The number of words and all maximal passages as first word, end and sum.
+    def segments(self, text: str) -> tuple[int, list[tuple[int, int, float]], float]:
+        """The number of words, all maximal passages as first word, end and sum, and the evidence they give together.
 
-        A word counts where it stands first, so that repeated lines prove nothing.
-        Each candidate keeps the running sum before and after it. A new one joins
-        earlier candidates as long as that raises the sum.
+        A word counts again only when it hasn't stood within the last ``APART`` words, so a
+        repeated word adds nothing to its passage. Each candidate keeps the running sum before
+        and after it, and the last candidate that began at a smaller sum. A new one joins
+        earlier candidates as long as that raises the sum. Every link is followed once,
+        so the time grows in proportion to the words. Repeated passages are all found,
+        but count as evidence once.
         """
         found = words(text)
         scores = self.word_scores(found)
-        open_, total, last, met = [], 0.0, 0, set()
+        open_: list[tuple[int, int, float, float, int]] = []
+        total, last, met = 0.0, 0, {}
         for at, score in enumerate(scores) if any(scores) else ():
-            if not score or found[at] in met:
+            if not score:
+                continue
+            before = met.get(found[at], -APART)
+            met[found[at]] = at
+            if at - before < APART:
                 continue
-            met.add(found[at])
             total -= self.drift * (at - last)
             last = at + 1
             start, before, total = at, total, total + score
+            k = len(open_) - 1
             while True:
-                k = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][2] < before), None)
-                if k is None or open_[k][3] >= total:
+                while k >= 0 and open_[k][2] >= before:
+                    k = open_[k][4]
+                if k < 0 or open_[k][3] >= total:
                     break
-                start, before = open_[k][0], open_[k][2]
+                start, _, before, _, link = open_[k]
                 del open_[k:]
-            open_.append((start, at + 1, before, total))
-        return len(found), [(a, b, after - before) for a, b, before, after in open_]
+                k = link
+            open_.append((start, at + 1, before, total, k))
+        passages = [(a, b, after - before) for a, b, before, after, _ in open_]
+        distinct = {frozenset(w for w, s in zip(found[a:b], scores[a:b]) if s): value for a, b, value in reversed(passages)}
+        chance = math.log(max(1.0, self.density * len(found)))
+        return len(found), passages, sum(max(0.0, self.decay * value - chance) for value in distinct.values())
 
-    def score(self, n: int, passages: list[tuple[int, int, float]]) -> float:
-        """Probability that a text of ``n`` words is toxic, from the passages that chance doesn't explain."""
-        chance = max(1.0, self.density * n)
-        surprise = sum(max(0.0, self.decay * s - math.log(chance)) for _, _, s in passages)
-        return self.prior / (self.prior + (1 - self.prior) * math.exp(-min(surprise, 500.0))) if self.prior else 0.0
+    def score(self, evidence: float) -> float:
+        """Probability that a text is toxic, from what chance doesn't explain in its passages."""
+        return self.prior / (self.prior + (1 - self.prior) * math.exp(-min(evidence, 500.0))) if self.prior else 0.0
 
 
 def without_copies(texts: DataFrame, keys: int = 6) -> DataFrame:
@@ -151,17 +167,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_stem
                .groupBy("stem").agg(F.max("bad").alias("most")))
     strong = strong.join(leading, "stem", "left").where(~F.endswith("stem", F.lit("*")) | (F.coalesce("most", F.lit(0)) <= F.col("bad") / 2))
     scores = {r["stem"]: r["score"] for r in strong.orderBy(F.desc("score"), "stem").limit(max_stems).collect()}
-    model = ToxicityModel(scores, prior=rows[1] / (rows[0] + rows[1]))
+    model = ToxicityModel(scores, prior=min(MOST_PRIOR, rows[1] / (rows[0] + rows[1])))
 
     def peaks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [model.segments(t) for t in batch["text"]]
-            yield pd.DataFrame({"n": [n for n, _ in found], "peak": [max((s for _, _, s in p), default=0.0) for _, p in found]})
+            yield pd.DataFrame({"n": [n for n, _, _ in found], "peak": [max((s for _, _, s in p), default=0.0) for _, p, _ in found]})
 
-    # Chance sums of log-odds fall off by e for each unit, so the density follows from the clean texts that reach a moderate one.
+    # The tail of the clean texts' peaks is exponential: its mean excess gives the decay, and how many reach it the density.
     clean = texts.where("toxic = 0").mapInPandas(peaks, "n bigint, peak double")
-    reached, n_words = clean.agg(F.count_if(F.col("peak") >= CHANCE_PEAK), F.sum("n")).first()
-    model.density = max(reached, 1) * math.exp(CHANCE_PEAK) / max(n_words or 0, 1)
+    excess = F.col("peak") - CHANCE_PEAK
+    reached, above, n_words = clean.agg(F.count_if(excess >= 0), F.sum(F.when(excess >= 0, excess)), F.sum("n")).first()
+    model.decay = (reached + USUAL_PEAKS) / ((above or 0.0) + USUAL_PEAKS)
+    model.density = max(reached, 1) * math.exp(model.decay * CHANCE_PEAK) / max(n_words or 0, 1)
     model.seen.clear()
     return model
 
@@ -172,8 +190,8 @@ def judged(docs: DataFrame, model: ToxicityModel, least: float) -> Column:
     @F.pandas_udf("score double, passages array<struct<first:int,end:int,sum:double>>")
     def judge(texts: pd.Series) -> pd.DataFrame:
         found = [model.segments(t) for t in texts]
-        scores = [model.score(n, passages) for n, passages in found]
-        return pd.DataFrame({"score": scores, "passages": [passages if s >= least else [] for s, (_, passages) in zip(scores, found)]})
+        scores = [model.score(evidence) for _, _, evidence in found]
+        return pd.DataFrame({"score": scores, "passages": [passages if s >= least else [] for s, (_, passages, _) in zip(scores, found)]})
 
     return judge(F.coalesce(docs["text"], F.lit("")))
 
