@@ -83,11 +83,6 @@ def negate_hex(hex_word: Column) -> Column:
     return F.concat(keep, bumped, F.call_function("repeat", F.lit("0"), trailing_f))
 
 
-def int_text_abs(hex_word: Column) -> Column:
-    """Exact base-10 magnitude of a signed (two's-complement) 256-bit word."""
-    return F.when(is_negative(hex_word), uint_text(negate_hex(hex_word))).otherwise(uint_text(hex_word))
-
-
 def small_index(hex_word: Column) -> Column:
     """The word as an int when it is below 2^31, else NULL (for list positions)."""
     return F.when(

@@ -1,4 +1,4 @@
-"""Set operations over table versions and feeds: unions, seeding, conforming, replacement."""
+"""Set operations over table versions and feeds: unions, seeding, conforming."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swapflow.functions.times import ts
-from swapflow.functions.versions import version_key
-
 
 class SchemaEvolutionError(ValueError):
     """A later schema dropped or retyped a column of an earlier one."""
@@ -49,11 +46,6 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str) -> DataFr
     return target.unionByName(new.select(*target.columns))
 
 
-def upsert_by_key(target: DataFrame, incoming: DataFrame, keys) -> DataFrame:
-    """Unguarded whole-row replacement by key."""
-    return target.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming.select(*target.columns))
-
-
 def conform_table(df: DataFrame, schema: T.StructType, defaults: dict, not_null) -> DataFrame:
     """Columns in schema order and type, defaults filled, absent optional columns NULL, plus sorted NOT NULL violations."""
     cols = []
@@ -69,20 +61,3 @@ def conform_table(df: DataFrame, schema: T.StructType, defaults: dict, not_null)
     missing = F.array_sort(F.filter(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in sorted(not_null)]),
                                     lambda x: x.isNotNull()))
     return out.withColumn("violations", missing)
-
-
-def overwrite_from_batch(live: DataFrame, batch: DataFrame, as_of, hours: int = 48) -> DataFrame:
-    """Live rows before the trailing window plus batch rows inside it; live-only rows in the window vanish."""
-    edge = ts(as_of) - F.make_interval(hours=F.lit(hours))
-    return live.where(F.col("block_time") < edge).unionByName(batch.where(F.col("block_time") >= edge).select(*live.columns))
-
-
-def stale_rows(stored: DataFrame, project: str, version: str) -> DataFrame:
-    """Rows of ``project`` produced by a decoder numerically older than ``version``."""
-    return stored.where((F.col("project") == project)
-                        & (version_key(F.col("decoder_version")) < version_key(F.lit(version))))
-
-
-def replace_rows(stored: DataFrame, replacement: DataFrame, keys) -> DataFrame:
-    """Stored rows with the keys of ``replacement`` swapped for its rows, whole."""
-    return stored.join(replacement.select(*keys), list(keys), "left_anti").unionByName(replacement.select(*stored.columns))

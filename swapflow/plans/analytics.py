@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapflow.operators import (audit, economics, implied, metrics, quality, semantic, similarity, trades,
                                 wallets)
-from swapflow.plans import flow
+from swapflow.plans import flow, upkeep
 from swapflow.plans.pipeline import AS_OF, SPAN_START, Pipeline
 from swapflow.plans.quality import rule_results
 from swapflow.session import fresh_path
@@ -44,12 +45,6 @@ def dq_implied_price_share(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_implied_price_share(tiered)
 
 
-def _sandwiches(p: Pipeline) -> DataFrame:
-    s = (p.decoded.join(p.t.tx_receipts.select("tx_hash", F.lower("tx_from").alias("tx_from")), "tx_hash", "left"))
-    s = s.join(p.swaps.select("tx_hash", "log_index", "amount_usd"), ["tx_hash", "log_index"], "left")
-    return wallets.detect_sandwiches(s)
-
-
 def detect_sandwiches(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     s = (p.decoded.join(p.t.tx_receipts.select("tx_hash", F.lower("tx_from").alias("tx_from")), "tx_hash", "left"))
@@ -151,83 +146,96 @@ def reconciliation_drift(spark: SparkSession, root: str) -> DataFrame:
     return stored_control_table(spark, _drift(Pipeline(spark, root)), "reconciliation_drift")
 
 
-def stage_frames(p: Pipeline) -> list[tuple[str, DataFrame]]:
-    """Row counts of each stage of one pool-swap load, as one-row frames."""
-    started = F.current_timestamp().alias("started_at")
-    raw = p.raw_logs.agg(F.count(F.lit(1)).alias("n"))
-    distinct = p.raw_logs.select("tx_hash", "log_index").distinct().agg(F.count(F.lit(1)).alias("n"))
-    cand = p.candidates.agg(F.count(F.lit(1)).alias("n_in"), F.count_if(F.col("error_reason").isNull()).alias("n_ok"),
-                            F.count_if(F.col("error_reason").isNotNull()).alias("n_bad"))
-    swaps = p.swaps.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("amount_usd").isNull()).alias("n_null"))
-    zero = F.lit(0)
-    null = F.lit(None).cast("double")
-    return [
-        ("land", raw.select(F.col("n").alias("rows_in"), F.col("n").alias("rows_out"), zero.alias("rows_rejected"), null.alias("null_price_rate"), started)),
-        ("dedupe", raw.select(
-            F.col("n").alias("rows_in"), distinct.select("n").scalar().alias("rows_out"), zero.alias("rows_rejected"), null.alias("null_price_rate"), started)),
-        ("decode", cand.select(F.col("n_in").alias("rows_in"), F.col("n_ok").alias("rows_out"), F.col("n_bad").alias("rows_rejected"),
-                               null.alias("null_price_rate"), started)),
-        ("filter_receipts", cand.select(F.col("n_ok").alias("rows_in"), swaps.select("n").scalar().alias("rows_out"),
-                                                          zero.alias("rows_rejected"), null.alias("null_price_rate"), started)),
-        ("price", swaps.select(F.col("n").alias("rows_in"), F.col("n").alias("rows_out"), zero.alias("rows_rejected"),
-                               F.when(F.col("n") > 0, F.col("n_null") / F.col("n")).alias("null_price_rate"), started)),
-    ]
+Counts = tuple[int, int, int, float | None]
+
+
+def load_stages(p: Pipeline) -> list[tuple[str, Callable[[], Counts]]]:
+    """The stages of one pool-swap load. Each does its part when it is called, and returns its counts:
+    rows in, rows out, rows rejected and the share of rows without a price."""
+    total = F.count(F.lit(1)).alias("n")
+    found: dict[str, dict] = {}
+
+    def land() -> Counts:
+        copies = p.raw_logs.groupBy("tx_hash", "log_index").agg(total)
+        found["logs"] = copies.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct")).first().asDict()
+        return found["logs"]["n"], found["logs"]["n"], 0, None
+
+    def dedupe() -> Counts:
+        return found["logs"]["n"], found["logs"]["distinct"], 0, None
 
+    def decode() -> Counts:
+        p.candidates = sink.stage(p.candidates, "decoded-logs")
+        found["decoded"] = p.candidates.agg(total, F.count("error_reason").alias("rejected")).first().asDict()
+        n, rejected = found["decoded"]["n"], found["decoded"]["rejected"]
+        return n, n - rejected, rejected, None
 
+    def filter_receipts() -> Counts:
+        found["swaps"] = p.swaps.agg(total, F.count("amount_usd").alias("priced")).first().asDict()
+        return found["decoded"]["n"] - found["decoded"]["rejected"], found["swaps"]["n"], 0, None
+
+    def price() -> Counts:
+        n, priced = found["swaps"]["n"], found["swaps"]["priced"]
+        return n, n, 0, (n - priced) / n if n else None
+
+    return [("land", land), ("dedupe", dedupe), ("decode", decode), ("filter_receipts", filter_receipts), ("price", price)]
+
+
+STAGE_COLUMNS = ["run_id", "stage", "rows_in", "rows_out", "rows_rejected", "null_price_rate", "status", "started_at", "ended_at"]
 STAGE_ROW_SCHEMA = ("run_id string, stage string, rows_in bigint, rows_out bigint, rows_rejected bigint, "
-                    "null_price_rate double, status string, started_at timestamp, ended_at timestamp")
+                    "null_price_rate double, status string, error string, started_at timestamp, ended_at timestamp")
 
 
-def record_stages(spark: SparkSession, run_id: str, stages: list[tuple[str, DataFrame]], runs_path: str) -> bool:
+def record_stages(spark: SparkSession, run_id: str, stages: list[tuple[str, Callable[[], Counts]]], runs_path: str) -> bool:
     """Run the stages in order and append one pipeline_runs row for each.
 
-    Each stage is a one-row frame of its counts. A stage that raises is
-    recorded with status 'failed' and NULL counts, and the later stages are not
-    run. Returns True when every stage succeeded.
+    A stage that raises is recorded with status 'failed', its error and NULL counts, and
+    the later stages are not run. Returns True when every stage succeeded.
     """
-    for name, df in stages:
+    rows = []
+    for name, run in stages:
         started = dt.datetime.now(dt.timezone.utc)
         try:
-            r = df.select(F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint"),
-                          F.col("rows_rejected").cast("bigint"), F.col("null_price_rate").cast("double")).first()
-            counts, status = tuple(r), "succeeded"
-        except Exception:
-            counts, status = (None, None, None, None), "failed"
-        ended = dt.datetime.now(dt.timezone.utc)
-        row = spark.createDataFrame([(run_id, name, *counts, status, started, ended)], STAGE_ROW_SCHEMA)
-        sink.append_by_date(row, runs_path, "started_at")
-        if status == "failed":
-            return False
-    return True
+            counts, status, error = run(), "succeeded", None
+        except Exception as caught:
+            counts, status, error = (None, None, None, None), "failed", f"{type(caught).__name__}: {caught}"[:1000]
+        rows.append((run_id, name, *counts, status, error, started, dt.datetime.now(dt.timezone.utc)))
+        if error:
+            break
+    sink.append_by_date(spark.createDataFrame(rows, STAGE_ROW_SCHEMA).coalesce(1), runs_path, "started_at")
+    return rows[-1][6] == "succeeded"
+
+
+def stored_run(spark: SparkSession, runs_path: str, run_id: str) -> DataFrame:
+    """The stages of one run, as pipeline_runs has them."""
+    return spark.read.parquet(runs_path).where(F.col("run_id") == run_id).select(*STAGE_COLUMNS)
 
 
 def run_stage_stats(spark: SparkSession, root: str, run_id: str = "run-0001") -> DataFrame:
-    """Record this run's stages in a pipeline_runs table and return the run's stored rows."""
+    """Load the pool swaps stage by stage and return the run's rows of pipeline_runs."""
     path = fresh_path(spark, "pipeline_runs")
-    record_stages(spark, run_id, stage_frames(Pipeline(spark, root)), path)
-    return (spark.read.parquet(path).where(F.col("run_id") == run_id)
-            .select("run_id", "stage", "rows_in", "rows_out", "rows_rejected", "null_price_rate", "status",
-                    "started_at", "ended_at"))
+    record_stages(spark, run_id, load_stages(Pipeline(spark, root)), path)
+    return stored_run(spark, path, run_id)
 
 
 def metric_trust(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    p = Pipeline(spark, root)
+    """Trust in each day and asset pair of the flow mart, from a recorded load, its checks and its drift."""
+    p, path = Pipeline(spark, root), fresh_path(spark, "pipeline_runs")
+    record_stages(spark, "trust", load_stages(p), path)
     mart = metrics.mart_capital_flow_hourly(metrics.attach_cohorts(p.user_trades, p.t.wallet_labels))
-    runs = audit.stage_stats("trust", stage_frames(p))
     checks = rule_results(p.swaps, validator_churn_hourly(p.t.validator_snapshots), as_of)
-    return audit.metric_trust(mart, runs, checks, _drift(p))
+    return audit.metric_trust(mart, stored_run(spark, path, "trust"), checks, _drift(p))
 
 
-def explain_metric_change(spark: SparkSession, root: str, lag_s: int = 3600, tolerance: float = 0.005) -> DataFrame:
-    """Hourly mart cells changed by late logs, with the backfills and decoder releases that cover them.
+def explain_metric_change(spark: SparkSession, root: str, lag_s: int = 3600) -> DataFrame:
+    """Cells of the hourly flow mart that late logs changed, with the backfills and decoder releases that cover them.
 
-    The published load is rebuilt from the logs that arrived within ``lag_s`` of
-    their block; the current load uses every log. Backfills are the hours in
-    which late logs were ingested.
+    The first published mart is built from the logs that arrived within ``lag_s`` of
+    their block, the current one from all logs.
     """
     p = Pipeline(spark, root)
-    on_time = p.raw_logs.where(F.unix_seconds("ingested_at") - F.unix_seconds("block_time") <= F.lit(lag_s))
-    published = audit.hourly_cells(Pipeline(spark, root, raw_logs=on_time).swaps)
-    current = audit.hourly_cells(p.swaps)
-    return audit.explain_metric_change(published, current, audit.late_log_batches(p.raw_logs, lag_s),
-                                       p.t.decoder_deployments, tolerance)
+    on_time = Pipeline(spark, root, raw_logs=p.raw_logs.where(F.unix_seconds("ingested_at") - F.unix_seconds("block_time") <= F.lit(lag_s)))
+    marts = [upkeep.flow_mart(load.user_trades, p.t.wallet_labels) for load in (on_time, p)]
+    changed = sink.stage(upkeep.changed_figures(*marts), "changed-cells")
+    venues = [audit.cell_projects(changed, metrics.attach_cohorts(load.user_trades, p.t.wallet_labels), load.swaps) for load in (on_time, p)]
+    releases = p.t.decoder_deployments.unionByName(p.t.read("decoder_hotfixes"))
+    return audit.explain_metric_change(changed, venues[0].union(venues[1]).distinct(), p.t.read("backfill_runs"), releases)

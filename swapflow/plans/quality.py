@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from swapflow.session import fresh_path
 from swapflow.sinks import tables as sink
 
 PRICE_SOURCES = ["oracle_a", "vendor_b", "dex_twap", "dex_implied"]
+CHURN_RUN = dt.datetime(2025, 11, 30, 23, 5, tzinfo=dt.timezone.utc)
+RESULT_KEY = ["check_name", "target", "checked_at"]
 
 
 # Reference SQL (DuckDB) at the default as_of, 2025-12-01 00:00 UTC, and the batch limit of 4 hours.
@@ -88,6 +92,18 @@ FROM c
 """
 
 
+# The hourly churn with its publication gate, for a run at 2025-11-30 23:05.
+PUBLISHED_VALIDATOR_CHURN_SQL = f"""
+WITH c AS ({HOURLY_VALIDATOR_CHURN_SQL})
+SELECT c.*, (
+  SELECT coalesce(max(block_time_hour) >= TIMESTAMP '2025-11-30 21:05:00', false)
+     AND count(*) FILTER (WHERE block_time_hour > TIMESTAMP '2025-11-29 23:05:00'
+                            AND block_time_hour <= TIMESTAMP '2025-11-30 23:05:00') >= 24
+  FROM c) AS published
+FROM c
+"""
+
+
 # Reference SQL (DuckDB) for the two trailing-window checks on hourly churn, at the default as_of.
 CHURN_ROW_COUNT_SQL = f"""
 SELECT count(*) AS n_rows, 24::BIGINT AS min_rows, count(*) < 24 AS alert
@@ -151,7 +167,7 @@ def dq_quarantine_rate(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_quarantine_rate(Pipeline(spark, root).candidates)
 
 
-def validator_churn_hourly(spark: SparkSession, root: str) -> DataFrame:
+def hourly_churn(spark: SparkSession, root: str) -> DataFrame:
     return churn.validator_churn_hourly(Pipeline(spark, root).t.validator_snapshots)
 
 
@@ -161,11 +177,11 @@ def membership_churn(spark: SparkSession, root: str, grain: str = "day") -> Data
 
 
 def dq_row_count_min(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return quality.dq_row_count_min(validator_churn_hourly(spark, root), "block_time_hour", as_of, 86_400, 24)
+    return quality.dq_row_count_min(hourly_churn(spark, root), "block_time_hour", as_of, 86_400, 24)
 
 
 def dq_numeric_range(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return quality.dq_numeric_range(validator_churn_hourly(spark, root), "net_validator_change", -50, 50,
+    return quality.dq_numeric_range(hourly_churn(spark, root), "net_validator_change", -50, 50,
                                     "block_time_hour", as_of)
 
 
@@ -181,68 +197,75 @@ def dq_schema_match(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_schema_match(swaps, schemas.DEX_POOL_SWAPS, schemas.POOL_SWAP_NOT_NULL, pool_swap_domains())
 
 
+def churn_rules(churn_hourly: DataFrame, as_of) -> DataFrame:
+    """Rules on hourly validator churn: it is recent, has no missing hours and no implausible change."""
+    fresh = quality.dq_ingestion_lag(churn_hourly, "block_time_hour", as_of, 7_200)
+    count = quality.dq_row_count_min(churn_hourly, "block_time_hour", as_of, 86_400, 24)
+    values = quality.dq_numeric_range(churn_hourly, "net_validator_change", -50, 50, "block_time_hour", as_of)
+    return (fresh.select(*quality.check_row("freshness", "validator_churn_hourly", F.col("lag_seconds"), 7_200, ~F.col("alert"), "page", as_of))
+            .unionByName(count.select(*quality.check_row("row_count_min", "validator_churn_hourly", F.col("n_rows"), 24, ~F.col("alert"), "page", as_of)))
+            .unionByName(values.select(*quality.check_row("numeric_range", "validator_churn_hourly.net_validator_change", F.col("n_out"), 0,
+                                                          ~F.col("alert"), "warn", as_of))))
+
+
+def schema_rule(df: DataFrame, target: str, expected, not_null, domains, as_of) -> DataFrame:
+    """The rule that all expected columns are there, of their type and without forbidden NULLs."""
+    found = quality.dq_schema_match(df, expected, not_null, domains).where(F.col("expected_type").isNotNull())
+    bad = found.agg(F.count_if(~F.col("present") | ~F.col("type_ok") | (F.col("n_null_breaches") > 0)).alias("n_bad"))
+    return bad.select(*quality.check_row("schema_match", target, F.col("n_bad"), 0, F.col("n_bad") == 0, "page", as_of))
+
+
 def rule_results(swaps: DataFrame, churn_hourly: DataFrame, as_of) -> DataFrame:
     """The default rule set, one row per rule, with the publication gate applied."""
-    fresh = quality.dq_ingestion_lag(churn_hourly, "block_time_hour", as_of, 7_200)
-    rows = [fresh.select(*quality.check_row("freshness", "validator_churn_hourly", F.col("lag_seconds"), 7_200,
-                                            ~F.col("alert"), "page", as_of))]
-    rc = quality.dq_row_count_min(churn_hourly, "block_time_hour", as_of, 86_400, 24)
-    rows.append(rc.select(*quality.check_row("row_count_min", "validator_churn_hourly", F.col("n_rows"), 24,
-                                             ~F.col("alert"), "page", as_of)))
-    sm = quality.dq_schema_match(swaps, schemas.DEX_POOL_SWAPS, schemas.POOL_SWAP_NOT_NULL, pool_swap_domains())
-    bad = (sm.where(F.col("expected_type").isNotNull())
-           .agg(F.count_if(~F.col("present") | ~F.col("type_ok") | (F.col("n_null_breaches") > 0)).alias("n_bad")))
-    rows.append(bad.select(*quality.check_row("schema_match", "dex_pool_swaps", F.col("n_bad"), 0,
-                                              F.col("n_bad") == 0, "page", as_of)))
-    nr = quality.dq_numeric_range(churn_hourly, "net_validator_change", -50, 50, "block_time_hour", as_of)
-    rows.append(nr.select(*quality.check_row("numeric_range", "validator_churn_hourly.net_validator_change",
-                                             F.col("n_out"), 0, ~F.col("alert"), "warn", as_of)))
-    dk = quality.dq_duplicate_keys(swaps, schemas.POOL_SWAP_KEY).agg(F.count(F.lit(1)).alias("n"))
-    rows.append(dk.select(*quality.check_row("duplicate_keys", "dex_pool_swaps", F.col("n"), 0,
-                                             F.col("n") == 0, "page", as_of)))
-    npr = quality.dq_null_price_rate(swaps).agg(F.count(F.lit(1)).alias("n"))
-    rows.append(npr.select(*quality.check_row("null_price_rate", "dex_pool_swaps", F.col("n"), 0,
-                                              F.col("n") == 0, "warn", as_of)))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return quality.gate_publication(out)
-
-
-def publish_validator_churn(spark: SparkSession, root: str, table: str, as_of=AS_OF,
-                            keep_days: int = 365) -> DataFrame:
-    """Job: compute hourly validator churn, run the rule set, and upsert by hour only if no page rule failed.
-
-    The table keeps ``keep_days`` days before ``as_of``. Returns the rule
-    results with their ``publish`` flag, which say whether the table was written.
+    copies = quality.dq_duplicate_keys(swaps, schemas.POOL_SWAP_KEY).agg(F.count(F.lit(1)).alias("n"))
+    unpriced = quality.dq_null_price_rate(swaps).agg(F.count(F.lit(1)).alias("n"))
+    return quality.gate_publication(
+        churn_rules(churn_hourly, as_of)
+        .unionByName(schema_rule(swaps, "dex_pool_swaps", schemas.DEX_POOL_SWAPS, schemas.POOL_SWAP_NOT_NULL, pool_swap_domains(), as_of))
+        .unionByName(copies.select(*quality.check_row("duplicate_keys", "dex_pool_swaps", F.col("n"), 0, F.col("n") == 0, "page", as_of)))
+        .unionByName(unpriced.select(*quality.check_row("null_price_rate", "dex_pool_swaps", F.col("n"), 0, F.col("n") == 0, "warn", as_of))))
+
+
+def publish_validator_churn(snapshots: DataFrame, table: str, results_table: str, as_of=CHURN_RUN, keep_days: int = 365) -> DataFrame:
+    """Job: compute hourly validator churn, check it, and upsert it by hour only if no page rule failed.
+
+    The results of the four rules are stored either way. The table keeps ``keep_days``
+    days before ``as_of``, and running again changes neither table. Returns the checked
+    rows; ``published`` says whether they were stored.
     """
-    p = Pipeline(spark, root)
-    hourly = sink.stage(churn.validator_churn_hourly(p.t.validator_snapshots), "churn-hourly")
-    results = sink.stage(rule_results(p.swaps, hourly, as_of), "churn-checks")
-    if results.where(~F.col("publish")).limit(1).count() == 0:
+    spark = snapshots.sparkSession
+    hourly = sink.stage(churn.validator_churn_hourly(snapshots), "churn-hourly")
+    declared = schema_rule(hourly, "validator_churn_hourly", schemas.VALIDATOR_CHURN_HOURLY, ("block_time_hour",), {}, as_of)
+    results = sink.stage(quality.gate_publication(churn_rules(hourly, as_of).unionByName(declared)), "churn-checks")
+    sink.write_keyed(results, results_table, RESULT_KEY, "checked_at")
+    published = results.first()["publish"]
+    if published:
         keep_from = ts(as_of) - F.make_interval(days=F.lit(keep_days))
         sink.upsert_in_window(spark, table, hourly, "block_time_hour", "block_time_hour", keep_from)
-    return results
+    return hourly.withColumn("published", F.lit(published))
 
 
-def read_validator_churn(spark: SparkSession, table: str, as_of=AS_OF, keep_days: int = 365) -> DataFrame:
-    """The published hourly churn within its retention window."""
-    keep_from = ts(as_of) - F.make_interval(days=F.lit(keep_days))
-    return spark.read.parquet(table).where(F.col("block_time_hour") >= keep_from).drop(sink.DATE_PARTITION)
+def validator_churn_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly validator churn with the verdict of its publication."""
+    return publish_validator_churn(Pipeline(spark, root).t.validator_snapshots, fresh_path(spark, "validator_churn_hourly"),
+                                   fresh_path(spark, "dq_check_results"))
 
 
-def run_checks(spark: SparkSession, root: str, as_of=AS_OF, keep_days: int = 7) -> DataFrame:
-    """Run the rule set, append its rows to dq_check_results and return this run's stored rows.
+def record_checks(results: DataFrame, table: str, as_of, keep_days: int = 7) -> DataFrame:
+    """Store rule results in the standing table of all runs, and return those of the last ``keep_days`` days.
 
-    The results table is read within ``keep_days`` days of ``as_of``.
+    A run that is repeated replaces its own results.
     """
+    sink.write_keyed(results, table, RESULT_KEY, "checked_at")
+    stored = results.sparkSession.read.parquet(table).select(*results.columns)
+    return stored.where(F.col("checked_at") >= ts(as_of) - F.make_interval(days=F.lit(keep_days)))
+
+
+def run_checks(spark: SparkSession, root: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
+    """Run the rule set, store its rows in dq_check_results at ``table`` and return this run's stored rows."""
     p = Pipeline(spark, root)
     rows = rule_results(p.swaps, churn.validator_churn_hourly(p.t.validator_snapshots), as_of)
-    path = fresh_path(spark, "dq_check_results")
-    sink.append_by_date(rows, path, "checked_at")
-    stored = spark.read.parquet(path).where(
-        F.col("checked_at") >= ts(as_of) - F.make_interval(days=F.lit(keep_days)))
-    return stored.where(F.col("checked_at") == ts(as_of)).select(*rows.columns)
+    return record_checks(rows, table or fresh_path(spark, "dq_check_results"), as_of).where(F.col("checked_at") == ts(as_of))
 
 
 def classify_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

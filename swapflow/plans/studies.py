@@ -1,10 +1,10 @@
-"""Studies over the fact tables: arbitrage, liquidity providers' returns and regimes of capital flow."""
+"""Studies over the fact tables: arbitrage, liquidity providers' returns, regimes of capital flow and its lead over prices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapflow.operators import arbitrage, liquidity, metrics, regimes
+from swapflow.operators import arbitrage, leads, liquidity, metrics, regimes
 from swapflow.plans.pipeline import AS_OF, SPAN_START, Pipeline
 
 
@@ -27,3 +27,9 @@ def flow_regimes(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     mart = metrics.mart_capital_flow_hourly(metrics.attach_cohorts(p.user_trades, p.t.wallet_labels))
     return regimes.flow_regimes(mart, SPAN_START, AS_OF)
+
+
+def flow_price_lead(spark: SparkSession, root: str) -> DataFrame:
+    """Does each token's capital flow come before or after its price changes?"""
+    p = Pipeline(spark, root)
+    return leads.flow_price_lead(p.user_trades, p.ticks, SPAN_START, AS_OF)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from swapflow import schemas
 from swapflow.functions.times import ts
+from swapflow.functions.versions import version_key
 from swapflow.operators import enrich, metrics, pricing, quality
 from swapflow.operators import trades as tr
 from swapflow.plans import jobs
@@ -181,6 +182,14 @@ def refresh_hours(spark: SparkSession, trades_path: str, mart_path: str, hours:
     sink.replace_on_dates(spark, mart_path, sink.with_date_partition(summarize(touched), "hour"), dates, hours)
 
 
+def load_whole(tables: FlowTables, p: Pipeline) -> None:
+    """Fill the empty tables of a deployment from all logs of ``p`` at once."""
+    land(p.raw_logs, tables.logs, "load")
+    for rows, path, time in ((p.quarantine, tables.quarantine, "block_time"), (p.swaps, tables.swaps, "block_time"),
+                             (p.user_trades, tables.trades, "block_time"), (flow_mart(p.user_trades, p.t.wallet_labels), tables.mart, "hour")):
+        sink.overwrite_partitions(sink.with_date_partition(rows, time), path, [sink.DATE_PARTITION])
+
+
 def touched_hours(p: Pipeline, arrivals: Arrivals, swaps: DataFrame) -> DataFrame:
     """Hours with a new swap or a new aggregator event."""
     key = ["tx_hash", "log_index"]
@@ -254,8 +263,11 @@ def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
     return rows.where(moved | (F.col("before_trades") != F.col("after_trades")))
 
 
-def recover_release(spark: SparkSession, root: str, tables: FlowTables, faulty_version: str, corrected_version: str) -> DataFrame:
-    """Repair everything that follows from swaps of a faulty decoder version, and return the corrected mart figures.
+NO_FIGURES = "hour timestamp, token_a_asset_id string, token_b_asset_id string, taker_cohort string, gross_volume_usd double, net_flow_usd double, n_trades bigint"
+
+
+def decode_again(spark: SparkSession, root: str, tables: FlowTables, faulty: Column, corrected_version: str, run_id: str) -> DataFrame:
+    """Repair everything that follows from the stored swaps that meet ``faulty``, and return the corrected mart figures.
 
     Only these swaps are decoded again, from the stored logs. Then the trades of their
     transactions and the hours of the mart are replaced, on the touched dates alone, and
@@ -263,31 +275,99 @@ def recover_release(spark: SparkSession, root: str, tables: FlowTables, faulty_v
     """
     started = dt.datetime.now(dt.timezone.utc)
     key = ["tx_hash", "log_index"]
-    faulty = sink.stage(spark.read.parquet(tables.swaps).where(F.col("decoder_version") == faulty_version).select(*key, "block_time", "dt"), "faulty-swaps")
-    dates = [r[0] for r in faulty.select("dt").distinct().collect()]
+    found = sink.stage(spark.read.parquet(tables.swaps).where(faulty).select(*key, "block_time", "dt"), "faulty-swaps")
+    dates = [r[0] for r in found.select("dt").distinct().collect()]
     if not dates:
-        nothing = spark.createDataFrame([], "hour timestamp, token_a_asset_id string, token_b_asset_id string, taker_cohort string, "
-                                            "gross_volume_usd double, net_flow_usd double, n_trades bigint")
+        nothing = spark.createDataFrame([], NO_FIGURES)
         return changed_figures(nothing, nothing)
-    transactions = faulty.select("tx_hash").distinct()
+    transactions = found.select("tx_hash").distinct()
     logs = sink.read_dates(spark, tables.logs, dates).join(transactions, "tx_hash", "left_semi").drop("dt", "hour", "run")
     p = limited_pipeline(spark, root, sink.stage(logs, "logs-to-decode-again"), dates, corrected_version)
-    again = p.decoded.join(faulty.select(*key), key, "left_semi")
+    again = p.decoded.join(found.select(*key), key, "left_semi")
     swaps = build_pool_swaps(again, p.t.tx_receipts, p.agg_events, p.t.token_prices, corrected_version, ticks=p.ticks)
-    rejected = p.quarantine.join(faulty.select(*key), key, "left_semi")
-    sink.replace_on_dates(spark, tables.quarantine, sink.with_date_partition(rejected), dates, faulty.select(*key))
-    sink.replace_on_dates(spark, tables.swaps, sink.with_date_partition(swaps), dates, faulty.select(*key))
+    rejected = p.quarantine.join(found.select(*key), key, "left_semi")
+    sink.replace_on_dates(spark, tables.quarantine, sink.with_date_partition(rejected), dates, found.select(*key))
+    sink.replace_on_dates(spark, tables.swaps, sink.with_date_partition(swaps), dates, found.select(*key))
+    before = correct_trades(spark, tables, p, transactions, found, dates)
+    state = found.agg(F.min("block_time").alias("t1"), F.max("block_time").alias("t2"), F.count(F.lit(1)).alias("n_rewritten")).select(
+        F.lit(run_id).alias("run_id"), "t1", "t2", "n_rewritten", F.lit(started).alias("started_at"), F.current_timestamp().alias("finished_at"))
+    sink.append_by_date(state, tables.backfills, "started_at")
+    after = sink.read_dates(spark, tables.mart, dates).join(hours_of(found), "hour", "left_semi")
+    return sink.stage(changed_figures(before, after), "corrected-figures")
+
+
+def hours_of(rows: DataFrame) -> DataFrame:
+    return rows.select(F.date_trunc("hour", "block_time").alias("hour")).distinct()
+
+
+def correct_trades(spark: SparkSession, tables: FlowTables, p: Pipeline, transactions: DataFrame, swaps: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Derive the trades of ``transactions`` from their stored swaps again, and the mart's hours that hold ``swaps``.
+
+    Returns these hours as the mart showed them before.
+    """
     stored = sink.read_dates(spark, tables.swaps, dates).drop("dt").join(transactions, "tx_hash", "left_semi")
     load_trades(spark, tables, p, stored, transactions, dates)
-    hours = sink.stage(faulty.select(F.date_trunc("hour", "block_time").alias("hour")).distinct(), "hours-to-correct")
-    figures = lambda: sink.read_dates(spark, tables.mart, dates).join(hours, "hour", "left_semi")
-    before = sink.stage(figures(), "figures-before")
+    hours = sink.stage(hours_of(swaps), "hours-to-correct")
+    before = sink.stage(sink.read_dates(spark, tables.mart, dates).join(hours, "hour", "left_semi"), "figures-before")
     refresh_hours(spark, tables.trades, tables.mart, hours, dates, lambda trades: flow_mart(trades, p.t.wallet_labels))
-    state = faulty.agg(F.min("block_time").alias("t1"), F.max("block_time").alias("t2"), F.count(F.lit(1)).alias("n_rewritten")).select(
-        F.lit(f"decoder {faulty_version} to {corrected_version}").alias("run_id"), "t1", "t2", "n_rewritten",
-        F.lit(started).alias("started_at"), F.current_timestamp().alias("finished_at"))
-    sink.append_by_date(state, tables.backfills, "started_at")
-    return sink.stage(changed_figures(before, figures()), "corrected-figures")
+    return before
+
+
+def recover_release(spark: SparkSession, root: str, tables: FlowTables, faulty_version: str, corrected_version: str) -> DataFrame:
+    """Repair what a faulty decoder release produced, and all that follows from it."""
+    return decode_again(spark, root, tables, F.col("decoder_version") == faulty_version, corrected_version, f"decoder {faulty_version} to {corrected_version}")
+
+
+def rederive_stale(spark: SparkSession, root: str, tables: FlowTables, project: str, version: str) -> DataFrame:
+    """Bring the swaps of one project that an older decoder produced up to ``version``, and all that follows from them."""
+    older = (F.col("project") == project) & (version_key(F.col("decoder_version")) < version_key(F.lit(version)))
+    return decode_again(spark, root, tables, older, version, f"{project} to {version}")
+
+
+def onboard_pools(spark: SparkSession, root: str, tables: FlowTables, decoder_version: str = "0.1.0") -> DataFrame:
+    """Release the quarantined logs of pools that are known by now, and correct what follows from them.
+
+    Only logs set aside as 'unknown_pool' are decoded again. Those that are now valid become
+    swaps and leave the quarantine; the others get the reason that holds now. Then the trades
+    of the released swaps' transactions and their hours of the mart are replaced. A second run
+    changes nothing. Returns the trades of these transactions, with ``trades_before``, the number they had.
+    """
+    key = ["tx_hash", "log_index"]
+    waiting = spark.read.parquet(tables.quarantine).where("error_reason = 'unknown_pool'").select(*key, "dt")
+    waiting = sink.stage(waiting, "waiting-logs")
+    dates = [r[0] for r in waiting.select("dt").distinct().collect()]
+    stored = sink.read_dates(spark, tables.logs, dates, LANDED_FOLDERS, schemas.RAW_LOGS).drop("dt", "hour", "run")
+    p = limited_pipeline(spark, root, stored.join(waiting.select(*key), key, "left_semi"), dates, decoder_version)
+    settled = sink.stage(p.candidates.where("NOT error_reason <=> 'unknown_pool'").select(*key, "block_time"), "settled-logs")
+    dates = [r[0] for r in settled.select(F.to_date("block_time")).distinct().collect()]
+    # Aggregator events were never set aside, so they are read from all logs of the transactions.
+    logs = stored.join(settled.select("tx_hash").distinct(), "tx_hash", "left_semi")
+    p.agg_events = sink.stage(Pipeline(spark, root, raw_logs=logs).agg_events, "aggregator-events")
+    swaps = build_pool_swaps(p.decoded, p.t.tx_receipts, p.agg_events, p.t.token_prices, decoder_version, ticks=p.ticks)
+    swaps = sink.stage(sink.with_date_partition(swaps), "released-swaps")
+    transactions = sink.stage(swaps.select("tx_hash").distinct(), "corrected-transactions")
+    trades = lambda: sink.read_dates(spark, tables.trades, dates, columns=schemas.DEX_USER_TRADES).join(transactions, "tx_hash", "left_semi")
+    before = sink.stage(trades().groupBy("tx_hash").agg(F.count(F.lit(1)).alias("trades_before")), "trades-before")
+    if dates:
+        rejected = p.quarantine.join(settled.select(*key), key, "left_semi")
+        sink.replace_on_dates(spark, tables.swaps, swaps, dates, swaps.select(*schemas.POOL_SWAP_KEY))
+        correct_trades(spark, tables, p, transactions, swaps, dates)
+        sink.replace_on_dates(spark, tables.quarantine, sink.with_date_partition(rejected), dates, settled.select(*key))
+    return trades().join(before, "tx_hash", "left").fillna(0, ["trades_before"]).drop("dt")
+
+
+def replace_recent(spark: SparkSession, tables: FlowTables, batch: Pipeline, as_of: dt.datetime, hours: int = 48) -> None:
+    """Nightly: replace the last ``hours`` of both fact tables with the rows of the batch load.
+
+    Stored rows that the batch lacks go, whatever their decoder version. The drift of the
+    stored swaps against the outside source is measured first and kept in ``reconciliation_drift``.
+    """
+    since = as_of - dt.timedelta(hours=hours)
+    recent = spark.read.parquet(tables.swaps).where((F.col("dt") >= F.to_date(ts(since))) & (F.col("block_time") >= ts(since)))
+    drift = quality.reconcile_hourly(recent, batch.t.external_volume.where(F.col("period") >= ts(since)))
+    sink.replace_window(spark, tables.drift, drift, drift.columns, since, time_col="hour")
+    sink.replace_window(spark, tables.swaps, batch.swaps, jobs.POOL_SWAP_COLUMNS, since)
+    sink.replace_window(spark, tables.trades, batch.user_trades, jobs.USER_TRADE_COLUMNS, since)
 
 
 def replay_hours(spark: SparkSession, root: str, tables: FlowTables, since: dt.datetime, n_hours: int = 24) -> DataFrame:

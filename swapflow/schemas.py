@@ -67,6 +67,15 @@ VALIDATOR_SNAPSHOTS = T.StructType([
     T.StructField("member_id", T.StringType()),
 ])
 
+VALIDATOR_CHURN_HOURLY = T.StructType([
+    T.StructField("block_time_hour", T.TimestampType()),
+    T.StructField("previous_hour", T.TimestampType()),
+    T.StructField("validators_added", T.LongType()),
+    T.StructField("validators_departed", T.LongType()),
+    T.StructField("net_validator_change", T.LongType()),
+    T.StructField("active_validators", T.LongType()),
+])
+
 DIM_TOKENS = T.StructType([
     T.StructField("token_address", T.StringType()),
     T.StructField("asset_id", T.StringType()),

@@ -211,25 +211,24 @@ def write_upsert(spark: SparkSession, path: str, incoming: DataFrame, keys, upda
     overwrite_partitions(staged, path, [DATE_PARTITION])
 
 
-def replace_window(spark: SparkSession, path: str, rows: DataFrame, schema_cols, t1, t2,
+def replace_window(spark: SparkSession, path: str, rows: DataFrame, schema_cols, t1, t2=None,
                    time_col: str = "block_time") -> None:
     """Make the rows of [t1, t2) equal ``rows``; rows outside the window are untouched.
 
-    The window's date partitions are rebuilt from the stored rows outside the
-    window plus the new rows inside it, then replaced by a dynamic overwrite.
+    Without ``t2`` the window has no end. Its date partitions are rebuilt from the stored
+    rows outside the window plus the new rows inside it, then replaced by a dynamic overwrite.
     """
-    inside = rows.where((F.col(time_col) >= ts(t1)) & (F.col(time_col) < ts(t2))).select(*schema_cols)
-    new = with_date_partition(inside)
+    inside = F.col(time_col) >= ts(t1)
+    if t2 is not None:
+        inside = inside & (F.col(time_col) < ts(t2))
+    new = with_date_partition(rows.where(inside).select(*schema_cols), time_col)
     days = new.select(DATE_PARTITION).distinct()
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        days = (stored.select(DATE_PARTITION).where((F.col(DATE_PARTITION) >= F.to_date(ts(t1)))
-                                                    & (F.col(DATE_PARTITION) <= F.to_date(ts(t2)))).distinct()
-                .unionByName(new.select(DATE_PARTITION).distinct()).distinct())
-        keep = (stored.join(F.broadcast(days), DATE_PARTITION, "left_semi")
-                .where((F.col(time_col) < ts(t1)) | (F.col(time_col) >= ts(t2)))
-                .select(*schema_cols, DATE_PARTITION))
-        new = keep.unionByName(new)
+        stored = spark.read.parquet(path).where(F.col(DATE_PARTITION) >= F.to_date(ts(t1)))
+        if t2 is not None:
+            stored = stored.where(F.col(DATE_PARTITION) <= F.to_date(ts(t2)))
+        days = stored.select(DATE_PARTITION).unionByName(days).distinct()
+        new = stored.where(~inside).select(*schema_cols, DATE_PARTITION).unionByName(new)
     days = stage(days, "window-days")
     replace_partitions(stage(new, "window-stage"), path, days)
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from swapflow.functions.times import ts
 from swapflow.plans import quality as qplans
+from swapflow.plans.analytics import load_stages, record_stages
+from swapflow.plans.pipeline import Pipeline
 from swapflow.session import fresh_path
 from swapflow.sinks import tables as sink
 
@@ -32,13 +34,21 @@ def test_upsert_in_window_replaces_keys_keeps_others_and_drops_expired(spark):
     assert read(spark, path) == [(H, 5), (H + dt.timedelta(hours=1), 2), (H + dt.timedelta(days=1), 3)]
 
 
-def test_failed_page_rule_blocks_publication(spark, data_root):
-    table = fresh_path(spark, "validator_churn_hourly")
-    results = qplans.publish_validator_churn(spark, data_root, table)
-    rows = {r.check_name: r for r in results.collect()}
-    blocked = any(r.severity == "page" and not r.passed for r in rows.values())
-    assert all(r.publish == (not blocked) for r in rows.values())
-    assert sink.path_exists(spark, table) == (not blocked)
+def test_a_failed_page_rule_keeps_the_published_churn(spark):
+    table, results = fresh_path(spark, "validator_churn_hourly"), fresh_path(spark, "dq_check_results")
+    run = dt.datetime(2025, 11, 30, 23, 5)
+    snapshots = lambda hours: spark.createDataFrame([(run - dt.timedelta(hours=h), f"v{h % 2}") for h in hours], "snapshot_time timestamp, member_id string")
+    publish = lambda hours, at=run: qplans.publish_validator_churn(snapshots(hours), table, results, at.replace(tzinfo=dt.timezone.utc))
+    stored = lambda: sorted(spark.read.parquet(table).drop("dt").collect())
+
+    assert {r.published for r in publish(range(26)).collect()} == {True}
+    first = stored()
+    assert len(first) == 25
+    publish(range(26))
+    assert stored() == first and spark.read.parquet(results).count() == 4
+    # One hour is missing, so there are too few rows for the day.
+    assert {r.published for r in publish([h for h in range(26) if h != 3], run + dt.timedelta(minutes=5)).collect()} == {False}
+    assert stored() == first and spark.read.parquet(results).where("NOT passed").select("check_name").collect() == [("row_count_min",)]
 
 
 def test_replace_hours_keeps_other_hours_of_the_same_date(spark):
@@ -52,15 +62,18 @@ def test_replace_hours_keeps_other_hours_of_the_same_date(spark):
 
 
 def test_failed_stage_is_recorded_and_stops_the_run(spark):
-    from swapflow.plans.analytics import record_stages
-
-    def stage(n):
-        return spark.range(1).select(F.lit(n).alias("rows_in"), F.lit(n).alias("rows_out"),
-                                     F.lit(0).alias("rows_rejected"), F.lit(None).cast("double").alias("null_price_rate"))
-    broken = spark.range(1).select(F.raise_error(F.lit("stage failed")).cast("bigint").alias("rows_in"),
-                                   F.lit(1).alias("rows_out"), F.lit(0).alias("rows_rejected"),
-                                   F.lit(None).cast("double").alias("null_price_rate"))
+    def broken():
+        return spark.range(1).select(F.raise_error(F.lit("no such column"))).collect()
+
     path = fresh_path(spark, "pipeline_runs")
-    assert not record_stages(spark, "r1", [("land", stage(3)), ("decode", broken), ("price", stage(2))], path)
+    assert not record_stages(spark, "r1", [("land", lambda: (3, 3, 0, None)), ("decode", broken), ("price", lambda: (2, 2, 0, 0.5))], path)
     got = sorted((r.stage, r.status, r.rows_in) for r in spark.read.parquet(path).collect())
     assert got == [("decode", "failed", None), ("land", "succeeded", 3)]
+    assert "no such column" in spark.read.parquet(path).where("status = 'failed'").first()["error"]
+
+
+def test_a_load_that_breaks_leaves_a_failed_stage(spark, data_root):
+    p, path = Pipeline(spark, data_root), fresh_path(spark, "pipeline_runs")
+    p.t.dim_pools = p.t.dim_pools.withColumn("fee_bps", F.raise_error(F.lit("broken pools")).cast("int"))
+    assert not record_stages(spark, "r2", load_stages(p), path)
+    assert {r.stage: r.status for r in spark.read.parquet(path).collect()} == {"land": "succeeded", "dedupe": "succeeded", "decode": "failed"}

@@ -20,7 +20,7 @@ CASES = [
     ("stage_prices", core.stage_prices, core.STAGED_PRICES_SQL),
     ("dq_duplicate_keys", quality.dq_duplicate_keys, quality.DUPLICATE_LOG_KEYS_SQL),
     ("membership_churn", quality.membership_churn, quality.DAILY_MEMBERSHIP_CHURN_SQL),
-    ("validator_churn_hourly", quality.validator_churn_hourly, quality.HOURLY_VALIDATOR_CHURN_SQL),
+    ("validator_churn_hourly", quality.validator_churn_hourly, quality.PUBLISHED_VALIDATOR_CHURN_SQL),
     ("dq_ingestion_lag", quality.dq_ingestion_lag, quality.INGESTION_LAG_SQL),
     ("dq_row_count_min", quality.dq_row_count_min, quality.CHURN_ROW_COUNT_SQL),
     ("dq_numeric_range", quality.dq_numeric_range, quality.CHURN_NUMERIC_RANGE_SQL),

@@ -1,4 +1,4 @@
-"""Arbitrage loops, providers' returns, regimes and long as-of gaps, on small rows made for the tests."""
+"""Arbitrage loops, providers' returns, regimes, flow against prices and long as-of gaps, on small rows made for the tests."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from swapflow.operators import arbitrage, liquidity, pricing, regimes
+from swapflow.operators import arbitrage, leads, liquidity, pricing, regimes
 
 T0 = dt.datetime(2025, 11, 3)
 TICKS = "contract_address string, timestamp timestamp, price_usd double, source string"
@@ -83,3 +83,25 @@ def test_last_value_before_a_long_gap(spark):
     for row in found:
         known = [float(k) for k, (t, when) in enumerate(ticks) if t == row["token"] and when <= row["time"]]
         assert row["price_usd"] == (known[-1] if known else None)
+
+
+def test_flow_that_comes_first_is_found_at_its_lag(spark):
+    rng, n = random.Random(4), 60
+    hour = lambda h: T0 + dt.timedelta(hours=h)
+    flow = [rng.choice([-3.0, -1.0, 0.0, 1.0, 2.0, 5.0]) for _ in range(n)]
+    prices = [1.0]
+    for h in range(n):  # the price follows the flow of two hours before
+        prices.append(prices[-1] * (1 + 0.01 * flow[h - 2] if h >= 2 else 1))
+    sides = lambda usd: ("t", "u", usd) if usd > 0 else ("u", "t", -usd)
+    trades = spark.createDataFrame([(hour(h), *sides(x)) for h, x in enumerate(flow) if x] + [(hour(1), "t", "u", None)],
+                                   "block_time timestamp, token_bought_address string, token_sold_address string, amount_usd double")
+    ticks = spark.createDataFrame([("t", hour(h), x, "s") for h, x in enumerate(prices)], TICKS)
+    found = {(r["token_address"], r["lag_hours"]): r for r in leads.flow_price_lead(trades, ticks, T0, hour(n), reach=3).collect()}
+    assert len(found) == 14 and found["u", 0]["n_hours"] == 0 and found["u", 0]["correlation"] is None
+    changes = [b / a for a, b in zip(prices, prices[1:])]
+    for lag in range(-3, 4):
+        pairs = [(flow[h], changes[h + lag]) for h in range(n) if 0 <= h + lag < n]
+        ranks = [[sum(y < x for y in side) + (sum(y == x for y in side) + 1) / 2 for x in side] for side in zip(*pairs)]
+        assert found["t", lag]["n_hours"] == len(pairs)
+        assert found["t", lag]["correlation"] == pytest.approx(np.corrcoef(ranks)[0, 1], abs=2e-6)
+    assert found["t", 2]["correlation"] > 0.9
