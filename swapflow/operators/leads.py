@@ -52,7 +52,9 @@ def flow_price_lead(trades: DataFrame, ticks: DataFrame, start, end, reach: int
     shifted = changes.select("token", "hour", "change", lags.alias("lag_hours")).withColumn("hour", F.col("hour") - F.make_interval(hours=F.col("lag_hours")))
     pairs = inflow.join(shifted, ["token", "hour"])
     ranked = pairs.select(*group, mean_rank("inflow", group).alias("a"), mean_rank("change", group).alias("b"))
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b")) & (F.count(F.lit(1)) >= least)
-    found = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("n_hours"), F.when(varies, F.round(F.corr("a", "b"), 6)).alias("correlation"))
+    n, spread = F.count(F.lit(1)), lambda x, y: F.count(F.lit(1)) * F.sum(F.col(x) * F.col(y)) - F.sum(x) * F.sum(y)
+    # Ranks are halves of whole numbers, so these sums are exact and a side that never varies has a spread of 0.
+    correlation = F.try_divide(spread("a", "b"), F.sqrt(spread("a", "a")) * F.sqrt(spread("b", "b")))
+    found = ranked.groupBy(*group).agg(n.alias("n_hours"), F.when(n >= least, F.round(correlation, 6)).alias("correlation"))
     return (inflow.select("token").distinct().select("token", lags.alias("lag_hours")).join(found, group, "left")
             .select(F.col("token").alias("token_address"), "lag_hours", F.coalesce("n_hours", F.lit(0)).cast("bigint").alias("n_hours"), "correlation"))

@@ -95,9 +95,9 @@ def test_flow_that_comes_first_is_found_at_its_lag(spark):
     sides = lambda usd: ("t", "u", usd) if usd > 0 else ("u", "t", -usd)
     trades = spark.createDataFrame([(hour(h), *sides(x)) for h, x in enumerate(flow) if x] + [(hour(1), "t", "u", None)],
                                    "block_time timestamp, token_bought_address string, token_sold_address string, amount_usd double")
-    ticks = spark.createDataFrame([("t", hour(h), x, "s") for h, x in enumerate(prices)], TICKS)
+    ticks = spark.createDataFrame([("t", hour(h), x, "s") for h, x in enumerate(prices)] + [("u", T0, 1.0, "s")], TICKS)
     found = {(r["token_address"], r["lag_hours"]): r for r in leads.flow_price_lead(trades, ticks, T0, hour(n), reach=3).collect()}
-    assert len(found) == 14 and found["u", 0]["n_hours"] == 0 and found["u", 0]["correlation"] is None
+    assert len(found) == 14 and found["u", 0]["n_hours"] == n and found["u", 0]["correlation"] is None
     changes = [b / a for a, b in zip(prices, prices[1:])]
     for lag in range(-3, 4):
         pairs = [(flow[h], changes[h + lag]) for h in range(n) if 0 <= h + lag < n]
