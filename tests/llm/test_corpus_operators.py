@@ -137,6 +137,56 @@ def test_passages_whose_sentences_also_stand_in_short_texts(spark, part_rows):
     assert {(r["doc_id"], r["start"], r["end"]) for r in rows} == {(10 + k, 100 + k, 160 + k) for k in range(1, 4)}
 
 
+def mixed_texts(seed: int) -> dict[int, list[str]]:
+    """Invented texts from common lines of 5 to 60 words, some repeated within a text or changed in one word."""
+    rng, lines = random.Random(seed), [words(seed * 100 + k, 5 + 5 * k % 56) for k in range(30)]
+    found = {}
+    for k in range(60):
+        text = []
+        for line in rng.choices(lines, k=rng.randint(1, 4)):
+            text += words(rng.randint(0, 10**6), rng.randint(0, 80)) + line * rng.choice((1, 1, 1, 3))
+        if text and rng.random() < 0.3:
+            text[rng.randrange(len(text))] = "changed"
+        found[k] = text
+    return found
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_passages_match_brute_force(spark, seed):
+    texts = mixed_texts(seed)
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id bigint, text string")
+    rows = passages.repeated_passages(table, part_rows=7).collect()
+    for r in rows:
+        one, other = (shingle_set(" ".join(texts[r[i]][r[a]:r[b]]), 5) for i, a, b in
+                      (("doc_id", "start", "end"), ("source_id", "source_start", "source_end")))
+        assert r["end"] - r["start"] >= 50 and r["doc_id"] != r["source_id"]
+        assert len(one & other) / len(one | other) == pytest.approx(r["similarity"]) and r["similarity"] >= 0.8
+    runs = {}
+    for k, text in texts.items():
+        for at in range(len(text) - 49):
+            runs.setdefault(tuple(text[at:at + 50]), set()).add(k)
+    held = {}
+    for r in rows:
+        held.setdefault(r["doc_id"], []).append((r["start"], r["end"]))
+        held.setdefault(r["source_id"], []).append((r["source_start"], r["source_end"]))
+    shared = {k for ids in runs.values() if len(ids) > 1 for k in ids}
+    assert shared and shared <= set(held)
+
+
+def test_windows_are_the_nodes_of_the_cartesian_tree():
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 1 << 63, 500, dtype=np.uint64)
+    least, want, open_ = 20, set(), [(0, 500)]
+    while open_:
+        a, b = open_.pop()
+        if b - a >= least:
+            low = a + int(values[a:b].argmin())
+            want.add((low, min(low - a, least - 1), min(b - 1 - low, least - 1)))
+            open_ += [(a, low), (low + 1, b)]
+    got = passages.compact_windows(values, np.arange(481), least)
+    assert set(zip(*(x.tolist() for x in got))) == want
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = sharding.assign_shards(docs, shards=4).collect()
     slots = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(4)}
