@@ -137,6 +137,28 @@ def test_passages_whose_sentences_also_stand_in_short_texts(spark, part_rows):
     assert {(r["doc_id"], r["start"], r["end"]) for r in rows} == {(10 + k, 100 + k, 160 + k) for k in range(1, 4)}
 
 
+def test_every_passage_at_the_threshold_is_found(spark):
+    table, want = [], set()
+    for k in range(400):
+        # Invented passages: one word of 50 differs, seven in the middle of 105, or some at both ends of 50.
+        size, changed = [(50, range(20 + k % 10, 21 + k % 10)), (105, range(49, 56)), (50, (0, 1, 48, 49))][k % 3]
+        passage = words(5000 + k, size)
+        other = ["changed" if x in changed else w for x, w in enumerate(passage)]
+        table += [(2 * k, " ".join(words(6000 + k, 30) + passage)), (2 * k + 1, " ".join(other + words(7000 + k, 40)))]
+        want.add((2 * k + 1, 2 * k))
+    rows = passages.repeated_passages(spark.createDataFrame(table, "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in rows} == want
+
+
+def test_passages_that_resemble_only_a_changed_copy(spark):
+    first = words(80, 60)
+    second = [*first[:20], "changed", *first[21:]]
+    third = [*second[:40], "changed", *second[41:]]
+    table = [(k, " ".join(words(81 + k, 10 * k) + t)) for k, t in enumerate((first, second, third), 1)]
+    rows = passages.repeated_passages(spark.createDataFrame(table, "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in rows} == {(2, 1), (3, 2)}
+
+
 def mixed_texts(seed: int) -> dict[int, list[str]]:
     """Invented texts from common lines of 5 to 60 words, some repeated within a text or changed in one word."""
     rng, lines = random.Random(seed), [words(seed * 100 + k, 5 + 5 * k % 56) for k in range(30)]
