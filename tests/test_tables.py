@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from swapflow.operators import economics
+from swapflow.operators import decode, economics
 from swapflow.session import fresh_path
 from swapflow.sinks import tables
 
@@ -59,3 +60,21 @@ def test_redelivered_logs_count_once(spark, n_explorer, reported):
     logs = spark.createDataFrame([(7, "a", 0), (7, "a", 0)], "block_number bigint, tx_hash string, log_index int")
     counts = spark.createDataFrame([(7, n_explorer), (8, 0)], "block_number bigint, n_logs bigint")
     assert [r["block_number"] for r in audit.reconcile_block_counts(logs, counts).collect()] == [7] * reported
+
+
+def test_dates_are_rewritten_from_their_own_rows(spark):
+    path, dates = fresh_path(spark, "own-rows"), [date(2025, 11, 1), date(2025, 11, 2)]
+    found = spark.createDataFrame([(1, dates[0]), (2, dates[0]), (3, dates[1])], "k int, dt date")
+    tables.write_dates(found, path, dates)
+    stored = tables.read_dates(spark, path, dates)
+    tables.write_dates(stored.where("k <> 3").withColumn("k", F.col("k") * 10).select("k", "dt"), path, dates)
+    assert sorted(r["k"] for r in spark.read.schema("k int, dt date").parquet(path).collect()) == [10, 20]
+
+
+def test_distinct_logs_stay_with_their_transaction(spark):
+    """Receipts are joined where the logs already are: one exchange for each side, none in between."""
+    logs = spark.createDataFrame([("a", 1, 5, "late"), ("a", 1, 2, "first"), ("b", 1, 3, "only")], "tx_hash string, log_index int, ingest_seq int, data string")
+    receipts = spark.createDataFrame([("a", True)], "tx_hash string, success boolean")
+    joined = decode.distinct_logs(logs).join(receipts.hint("merge"), "tx_hash", "left")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted((r["tx_hash"], r["data"], r["success"]) for r in joined.collect()) == [("a", "first", True), ("b", "only", None)]
