@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swapflow.operators import decode, economics
-from swapflow.session import fresh_path
+from swapflow.session import fresh_path, shared_dir
 from swapflow.sinks import tables
 
 SCHEMA = "tx_hash string, log_index int, block_time timestamp"
@@ -78,3 +78,13 @@ def test_distinct_logs_stay_with_their_transaction(spark):
     joined = decode.distinct_logs(logs).join(receipts.hint("merge"), "tx_hash", "left")
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     assert sorted((r["tx_hash"], r["data"], r["success"]) for r in joined.collect()) == [("a", "first", True), ("b", "only", None)]
+
+
+def test_an_upsert_writes_its_rows_only_once(spark):
+    path, columns = fresh_path(spark, "upserted"), ["tx_hash", "log_index", "block_time", "decoder_version"]
+    folders = lambda: set(tables.find_folders(spark, f"{shared_dir(spark)}/*"))
+    before = folders()
+    for version, found in (("1.0.0", [("a", 3, 1, 0), ("b", 4, 1, 0)]), ("1.1.0", [("b", 4, 1, 0), ("c", 4, 2, 0)])):
+        tables.write_upsert(spark, path, rows(spark, *found).withColumn("decoder_version", F.lit(version)), ["tx_hash", "log_index"], ["decoder_version"], columns)
+    assert sorted((r["tx_hash"], r["decoder_version"]) for r in spark.read.parquet(path).collect()) == [("a", "1.0.0"), ("b", "1.1.0"), ("c", "1.1.0")]
+    assert len(folders() - before) == 1
