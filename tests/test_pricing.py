@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import Row
 
-from swapflow.operators.pricing import asof_prices, best_tick_per_time, enrich_usd_asof, valid_ticks
+from swapflow.operators.pricing import asof_prices, best_tick_per_time, enrich_transactions_asof, enrich_usd_asof, valid_ticks
 
 T0 = dt.datetime(2025, 11, 3, 0, 0, 0)
 
@@ -62,3 +62,17 @@ def test_enrich_keeps_every_row_and_leaves_missing_prices_null(spark):
     assert len(rows) == 4
     assert [r.amount_usd for r in rows] == [15.0, 15.0, None, None]
     assert rows[0].price_source == "oracle_b" and rows[0].price_staleness_seconds == 60
+
+
+def test_prices_brought_to_transactions_are_those_of_each_swap(spark):
+    ticks = best_tick_per_time(valid_ticks(spark.createDataFrame([
+        Row(contract_address=token, timestamp=T0 + dt.timedelta(seconds=at), price_usd=price, source="oracle_a")
+        for token, at, price in (("0xaa", 0, 2.0), ("0xaa", 30, 3.0), ("0xbb", 10, 7.0))])))
+    swaps = spark.createDataFrame([
+        Row(tx_hash=tx, log_index=i, token_sold_address=token, block_time=T0 + dt.timedelta(seconds=at), token_sold_amount=5.0)
+        for tx, i, token, at in (("t1", 0, "0xaa", 20), ("t1", 1, "0xbb", 20), ("t1", 2, "0xaa", 20), ("t1", 3, "0xaa", 40),
+                                 ("t2", 0, "0xaa", 931), ("t3", 0, "0xee", 20), ("t4", 0, None, 20))])
+    columns = ["tx_hash", "log_index", "price_usd", "amount_usd", "price_source", "price_staleness_seconds"]
+    rows = enrich_transactions_asof(swaps, ticks).select(*columns).orderBy("tx_hash", "log_index").collect()
+    assert rows == enrich_usd_asof(swaps, None, ticks=ticks).select(*columns).orderBy("tx_hash", "log_index").collect()
+    assert [r.amount_usd for r in rows] == [10.0, 35.0, 10.0, 15.0, None, None, None]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from swapflow import schemas
 from swapflow.operators import trades
 from swapflow.plans.pipeline import Pipeline
+from swapflow.sinks import tables as sink
 
 
 def test_swaps_are_told_apart_by_callee_before_they_are_moved(spark):
@@ -21,3 +24,15 @@ def test_aggregator_events_are_decoded_once(spark, data_root):
     p = Pipeline(spark, data_root)
     assert p.agg_events.count() > 0
     assert "Aggregate" not in p.agg_events._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_priced_swaps_reach_the_upsert_without_another_move(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins shuffle as on large tables
+    try:
+        merged = sink.upsert_versioned(None, Pipeline(spark, data_root).pool_swaps(), schemas.POOL_SWAP_KEY, [])
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(tx_hash" in plan
+    assert not re.search(r"hashpartitioning\([^)]*log_index", plan)
